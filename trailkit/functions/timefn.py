@@ -32,3 +32,13 @@ def epoch_seconds(ts: Column | str) -> Column:
 def epoch_seconds_double(ts: Column | str) -> Column:
     """Epoch seconds as the nearest double (the M value of trajectory vertices)."""
     return epoch_seconds(ts).cast("double")
+
+
+def as_instant(ts: Column | str) -> Column:
+    """The zone-less time read as UTC, as a ``timestamp``: for event-time watermarks.
+
+    Streaming watermarks need ``timestamp``; a plain cast would shift by the session
+    zone and can fold back at a daylight-saving change, whereas this mapping is monotone.
+    """
+    micros = (epoch_seconds(ts) * F.lit(1000000)).cast("long")
+    return F.timestamp_micros(micros)
