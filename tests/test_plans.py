@@ -11,7 +11,19 @@ def _plan(df):
 def test_segmentation_never_uses_a_single_partition(spark, sf0001):
     plan = _plan(gnss.segment_trips_by_distance(spark, sf0001))
     assert "SinglePartition" not in plan
-    assert "rangepartitioning" in plan.lower()
+
+
+def test_ordered_passes_split_devices_without_range_shuffles(spark, sf0001):
+    """Row windows are partitioned by device and chunk; no extra range shuffle is needed."""
+    import re
+
+    plan = _plan(gnss.segment_trips_by_distance(spark, sf0001))
+    assert "rangepartitioning" not in plan
+    row_windows = re.findall(r"Window \[(?:row_number|lag|sum\(flag)[^\n]*", plan)
+    assert row_windows
+    for line in row_windows:
+        spec = line.split("windowspecdefinition(")[1]
+        assert spec.startswith("device_id#") and ", _chunk#" in spec
 
 
 def test_trips_plan_has_no_single_partition(spark, sf0001):

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import types as T
 
-from trailkit.operators.sequence import with_previous, with_running_sum
+from trailkit.operators.sequence import ROWS_PER_GROUP_CONF, with_previous, with_running_sum
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("o", T.LongType()),
                        T.StructField("v", T.LongType())])
@@ -23,8 +23,19 @@ def _rows(seed):
     return rows
 
 
-@pytest.mark.parametrize("parts", ["1", "7", "32"])
-def test_running_sum_matches_brute_force(spark, parts):
+# Group sizes: no key split; the hot key split into a few ranges; every key split finely.
+GROUPS = ["1000000", "700", "37"]
+
+
+@pytest.fixture(params=GROUPS)
+def group_rows(spark, request):
+    spark.conf.set(ROWS_PER_GROUP_CONF, request.param)
+    yield request.param
+    spark.conf.unset(ROWS_PER_GROUP_CONF)
+
+
+@pytest.mark.parametrize("parts", ["1", "7"])
+def test_running_sum_matches_brute_force(spark, parts, group_rows):
     rows = _rows(1)
     spark.conf.set("spark.sql.shuffle.partitions", parts)
     try:
@@ -41,8 +52,8 @@ def test_running_sum_matches_brute_force(spark, parts):
         assert got[v] == want
 
 
-@pytest.mark.parametrize("parts", ["1", "7", "32"])
-def test_previous_matches_brute_force(spark, parts):
+@pytest.mark.parametrize("parts", ["1", "7"])
+def test_previous_matches_brute_force(spark, parts, group_rows):
     rows = _rows(2)
     spark.conf.set("spark.sql.shuffle.partitions", parts)
     try:

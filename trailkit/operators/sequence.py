@@ -2,19 +2,20 @@
 
 A plain ``Window.partitionBy(device_id)`` sends every row of one device to one task; a
 logger holding a third of the table would then be sorted and scanned by a single core.
-These helpers split every key across the range partitions of the global order instead:
-
-1. ``repartitionByRange`` on the key plus the order columns. Range bounds are sampled
-   from the data, so a hot key spans many partitions while small keys share one.
-2. The window runs per (key, range partition): each window group is at most one range
-   partition, so every task gets a bounded share.
-3. A small carry table (one row per key and range partition, built with partial
-   aggregation) supplies what each group needs from the partitions before it: the last
-   row for lags, the preceding total for running sums. It is joined back on
-   (key, partition), which the window already hash-partitioned the big side by.
-
-Rows that compare equal in the key and every order column always land in the same range
-partition, so RANGE frames (peers share a value) stay exact.
+These helpers split only the keys that need it and cost one full shuffle per scan:
+
+1. A partial aggregation finds *hot* keys, those with more than ``rowsPerGroup`` rows
+   (session conf ``trailkit.sequence.rowsPerGroup``, default one million), with the
+   range of the leading order column. It has at most ``rows / rowsPerGroup`` rows, which
+   bounds the broadcast that tags each row with its ``chunk``: 0 for ordinary keys, and
+   for a hot key the index of a fixed-width range of the leading order column
+   (ascending, NULLs in a last chunk of their own). Equal order values share a chunk.
+2. The window runs per (key, chunk): one hash exchange, every group bounded.
+3. For hot keys only, a small carry table (one row per key and chunk) supplies what each
+   chunk needs from the chunks before it: the last row for lags, the preceding total for
+   running sums. It is bounded like the tags and joined back by broadcast.
+
+Keys are compared NULL-safely, so a NULL key is one group.
 """
 
 from __future__ import annotations
@@ -23,8 +24,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
-PART = "_range_part"
+CHUNK = "_chunk"
+ROWS_PER_GROUP_CONF = "trailkit.sequence.rowsPerGroup"
+DEFAULT_ROWS_PER_GROUP = 1_000_000
 
 
 def _sort_keys(order: Sequence[str]) -> list[Column]:
@@ -40,21 +44,71 @@ def _struct_key(order: Sequence[str]) -> list[Column]:
     return fields
 
 
-def _join_carry(local: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join the carry table on (keys, partition), treating NULL keys as equal."""
-    c = carry.select(*[F.col(k).alias(f"_ck_{k}") for k in keys], F.col(PART).alias("_ck_part"),
-                     *[x for x in carry.columns if x not in (*keys, PART)])
-    cond = F.col(PART) == F.col("_ck_part")
+def _numeric(df: DataFrame, col: str) -> Column:
+    """The leading order column as a double that orders like the column itself."""
+    dtype = df.schema[col].dataType
+    if isinstance(dtype, TimestampNTZType):
+        iv = F.col(col) - F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+        return iv.cast("interval second").cast("decimal(18,6)").cast("double")
+    if isinstance(dtype, TimestampType):
+        return F.unix_micros(F.col(col)).cast("double")
+    return F.col(col).cast("double")
+
+
+def _null_safe_join(big: DataFrame, small: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+    """Left-join a bounded table by broadcast on ``keys`` (NULL-safe) and ``extra`` columns."""
+    renamed = small.select(*[F.col(k).alias(f"_s_{k}") for k in (*keys, *extra)],
+                           *[c for c in small.columns if c not in (*keys, *extra)])
+    cond = F.lit(True)
     for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_ck_{k}"))
-    return local.join(c, cond, "left").drop(*[f"_ck_{k}" for k in keys], "_ck_part")
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_s_{k}"))
+    for k in extra:
+        cond = cond & (F.col(k) == F.col(f"_s_{k}"))
+    return big.join(F.broadcast(renamed), cond, "left").drop(*[f"_s_{k}" for k in (*keys, *extra)])
+
+
+def rows_per_group(df: DataFrame) -> int:
+    conf = df.sparkSession.conf.get(ROWS_PER_GROUP_CONF, None)
+    return int(conf) if conf else DEFAULT_ROWS_PER_GROUP
+
+
+def hot_key_stats(df: DataFrame, keys: Sequence[str], lead: str) -> DataFrame:
+    """Keys with more than ``rowsPerGroup`` rows, their lead-value origin, chunk count and width."""
+    target = rows_per_group(df)
+    v = _numeric(df, lead)
+    n_chunks = F.ceil(F.col("_n") / F.lit(target)).cast("int")
+    return (
+        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(v).alias("_lo"), F.max(v).alias("_hi"))
+        .where(F.col("_n") > F.lit(target))
+        .select(*keys, "_lo", n_chunks.alias("_nch"), ((F.col("_hi") - F.col("_lo")) / n_chunks).alias("_w"))
+    )
 
 
-def range_split(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Range-partition by ``keys + order`` (NULLS LAST) and tag each row with its partition."""
-    return df.repartitionByRange(*_sort_keys([*keys, *order])).withColumn(
-        PART, F.spark_partition_id()
+def _tag(df: DataFrame, stats: DataFrame, keys: Sequence[str], lead: str) -> DataFrame:
+    v = _numeric(df, lead)
+    tagged = _null_safe_join(df, stats, keys)
+    chunk = (
+        F.when(F.col("_nch").isNull(), F.lit(0))
+        .when(v.isNull(), F.col("_nch"))
+        .when(F.col("_w").isNull() | (F.col("_w") <= 0), F.lit(0))
+        .otherwise(F.least(F.floor((v - F.col("_lo")) / F.col("_w")).cast("int"), F.col("_nch") - 1))
     )
+    return tagged.withColumn(CHUNK, chunk).drop("_lo", "_nch", "_w")
+
+
+def _only_hot(df: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of hot keys. A semi-join on the keys, which the optimizer moves below earlier
+    windows partitioned by the same keys, so only hot keys' rows are recomputed."""
+    hot = stats.select(*[F.col(k).alias(f"_h_{k}") for k in keys])
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_h_{k}"))
+    return df.join(F.broadcast(hot), cond, "left_semi")
+
+
+def with_chunks(df: DataFrame, keys: Sequence[str], lead: str) -> DataFrame:
+    """Tag rows with ``_chunk`` (see module doc)."""
+    return _tag(df, hot_key_stats(df, keys, lead), keys, lead)
 
 
 def with_previous(
@@ -69,28 +123,26 @@ def with_previous(
 
     Rows are ordered by ``order`` ascending with NULLS LAST; include enough columns to make
     the order total where it matters. ``has_prev`` is False on each key's first row.
-    Rows with a NULL key are grouped as one key.
     """
-    split = range_split(df, keys, order)
-    w = Window.partitionBy(*keys, PART).orderBy(*_sort_keys(order))
-    local = split.withColumn("_rn", F.row_number().over(w))
-    for c in cols:
-        local = local.withColumn(prefix + c, F.lag(c).over(w))
-
-    last = split.groupBy(*keys, PART).agg(
-        F.max(F.struct(*_struct_key(order), *[F.col(c).alias(f"_c_{c}") for c in cols])).alias("_last")
-    )
+    stats = hot_key_stats(df, keys, order[0])
+    tagged = _tag(df, stats, keys, order[0])
+    w = Window.partitionBy(*keys, CHUNK).orderBy(*_sort_keys(order))
+    local = tagged.withColumn("_rn", F.row_number().over(w)).withColumns(
+        {prefix + c: F.lag(c).over(w) for c in cols})
+
+    hot_rows = _tag(_only_hot(df, stats, keys), stats, keys, order[0])
+    last = hot_rows.groupBy(*keys, CHUNK).agg(
+        F.max(F.struct(*_struct_key(order), *[F.col(c).alias(f"_c_{c}") for c in cols])).alias("_last"))
     carry = last.withColumn(
-        "_prev_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy(PART))
-    ).select(*keys, PART, "_prev_last")
+        "_prev_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy(CHUNK))
+    ).select(*keys, CHUNK, "_prev_last")
 
-    joined = _join_carry(local, carry, keys)
+    joined = _null_safe_join(local, carry, keys, [CHUNK])
     first = F.col("_rn") == 1
-    out = joined
-    for c in cols:
-        out = out.withColumn(prefix + c, F.when(first, F.col("_prev_last")[f"_c_{c}"]).otherwise(F.col(prefix + c)))
-    out = out.withColumn(has_prev, ~first | F.col("_prev_last").isNotNull())
-    return out.drop("_rn", "_prev_last", PART)
+    out = joined.withColumns({
+        prefix + c: F.when(first, F.col("_prev_last")[f"_c_{c}"]).otherwise(F.col(prefix + c)) for c in cols
+    }).withColumn(has_prev, ~first | F.col("_prev_last").isNotNull())
+    return out.drop("_rn", "_prev_last", CHUNK)
 
 
 def with_running_sum(
@@ -115,19 +167,22 @@ def with_running_sums(
     sums: Mapping[str, str],
 ) -> DataFrame:
     """Several RANGE running sums in one pass: ``sums`` maps output column to value column."""
-    split = range_split(df, keys, order)
+    stats = hot_key_stats(df, keys, order[0])
+    tagged = _tag(df, stats, keys, order[0])
     w = (
-        Window.partitionBy(*keys, PART)
+        Window.partitionBy(*keys, CHUNK)
         .orderBy(*_sort_keys(order))
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = split.withColumns({o: F.sum(v).over(w) for o, v in sums.items()})
-    totals = split.groupBy(*keys, PART).agg(*[F.sum(v).alias(f"_tot_{o}") for o, v in sums.items()])
-    before = Window.partitionBy(*keys).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*keys, PART, *[
+    local = tagged.withColumns({o: F.sum(v).over(w) for o, v in sums.items()})
+    hot_rows = _tag(_only_hot(df, stats, keys), stats, keys, order[0])
+    totals = hot_rows.groupBy(*keys, CHUNK).agg(
+        *[F.sum(v).alias(f"_tot_{o}") for o, v in sums.items()])
+    before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*keys, CHUNK, *[
         F.coalesce(F.sum(f"_tot_{o}").over(before), F.lit(0)).alias(f"_off_{o}") for o in sums
     ])
-    joined = _join_carry(local, carry, keys)
+    joined = _null_safe_join(local, carry, keys, [CHUNK])
     return joined.withColumns({
         o: F.col(o) + F.coalesce(F.col(f"_off_{o}"), F.lit(0)) for o in sums
-    }).drop(*[f"_off_{o}" for o in sums], PART)
+    }).drop(*[f"_off_{o}" for o in sums], CHUNK)
