@@ -23,10 +23,10 @@ def test_four_points_recover_known_model():
     w = np.array([[5e5, 63e5], [5e5, 63e5 + 3], [5e5 + 20, 63e5], [5e5 + 20, 63e5 + 3]])
     p = np.array([_pix(0, 0), _pix(0, 3), _pix(20, 0), _pix(20, 3)])
     assert np.allclose(p, [[1800, 800], [1050, 806], [400, 380], [250, 381.2]])
-    h, status, rmse = fit_homography(w, p)
-    H = np.array(h).reshape(3, 3)
+    fit = fit_homography(w, p)
+    H = np.array(fit["h"]).reshape(3, 3)
     q = H @ [5e5 + 5, 63e5 + 1, 1]
-    assert status == "ok" and np.allclose(q[:2] / q[2], [800, 538.5], atol=1e-4)
+    assert fit["status"] == "ok" and np.allclose(q[:2] / q[2], [800, 538.5], atol=1e-4)
 
 
 def test_refinement_reaches_the_least_squares_optimum():
@@ -35,8 +35,8 @@ def test_refinement_reaches_the_least_squares_optimum():
     w = np.c_[5e5 + d[:, 0], 63e5 + d[:, 1]]
     p = np.array([_pix(*x) for x in d]) + rng.normal(0, 2, (15, 2))
     p[4] += [250, -90]  # a gross outlier among the marks
-    h, status, rmse = fit_homography(w, p)
-    H = np.array(h).reshape(3, 3)
+    fit = fit_homography(w, p)
+    H, rmse = np.array(fit["h"]).reshape(3, 3), fit["rmse_px"]
 
     def cost(Hm):
         q = np.c_[w, np.ones(len(w))] @ Hm.T
@@ -54,8 +54,8 @@ def test_refinement_reaches_the_least_squares_optimum():
 def test_status_for_bad_inputs():
     w = np.array([[5e5 + x, 63e5 + 0.5 * x] for x in range(6)], dtype=float)
     p = np.array([_pix(x, 0.5 * x) for x in range(6)])
-    assert fit_homography(w[:3], p[:3])[1] == "too_few_points"
-    assert fit_homography(w, p)[1] == "degenerate"
+    assert fit_homography(w[:3], p[:3])["status"] == "too_few_points"
+    assert fit_homography(w, p)["status"] == "degenerate"
 
 
 def test_spark_fit_inverse_and_projection(spark):
@@ -78,8 +78,10 @@ def test_spark_fit_inverse_and_projection(spark):
 
 
 def test_horizon_gives_null(spark):
-    models = spark.createDataFrame([(0, 4, "ok", [1.0, 0.0, 0.0, 0.0, 1.0, 0.0, 1.0, 0.0, -5.0], 0.0)],
-                                   "camera_id bigint, n_points int, status string, h array<double>, rmse_px double")
+    h = [1.0, 0.0, 0.0, 0.0, 1.0, 0.0, 1.0, 0.0, -5.0]
+    models = spark.createDataFrame([(0, 4, "ok", h, 0.0, [0.0, 0.0], h, None)],
+                                   "camera_id bigint, n_points int, status string, h array<double>, rmse_px double, "
+                                   "origin array<double>, h_local array<double>, hinv_local array<double>")
     pts = spark.createDataFrame([(0, 5.0, 1.0), (0, 4.0, 1.0)], "camera_id bigint, easting double, northing double")
     from trailkit.operators.camera import world_to_pixels
     got = sorted(((r.easting, r.pred_px) for r in world_to_pixels(pts, models).collect()), key=lambda t: t[0])

@@ -97,39 +97,67 @@ def _refine(hn: np.ndarray, w: np.ndarray, p: np.ndarray, iters: int = 200) -> n
     return h
 
 
+def _local_apply(H: np.ndarray, x: np.ndarray, y: np.ndarray):
+    """(x, y, 1) through H divided by the third component, in the same operation order
+    as :func:`apply_homography`, so NumPy and Spark agree to the last bit."""
+    u = H[0, 0] * x + H[0, 1] * y + H[0, 2]
+    v = H[1, 0] * x + H[1, 1] * y + H[1, 2]
+    w = H[2, 0] * x + H[2, 1] * y + H[2, 2]
+    return u / w, v / w
+
+
 def fit_homography(world: np.ndarray, pix: np.ndarray):
-    """Fit world->pixel homography. Returns (h as 9 floats or None, status, rmse_px or None)."""
+    """Fit the world->pixel homography of one camera.
+
+    Returns a dict with ``status`` and, when ok: ``h`` (raw map coordinates, last entry
+    1), ``origin`` (the control points' centroid), ``h_local`` and ``hinv_local`` (the
+    model and its inverse for coordinates relative to ``origin``), and ``rmse_px``.
+    Working relative to the centroid keeps map coordinates of millions of metres from
+    cancelling digits; the local matrices are what projections use.
+    """
     world = np.asarray(world, dtype=np.float64).reshape(-1, 2)
     pix = np.asarray(pix, dtype=np.float64).reshape(-1, 2)
     if len(world) < MIN_POINTS:
-        return None, STATUS_TOO_FEW, None
+        return {"status": STATUS_TOO_FEW}
     Tw, Tp = _normaliser(world), _normaliser(pix)
     wn, pn = _apply(Tw, world), _apply(Tp, pix)
     if _collinear(wn) or _collinear(pn):
-        return None, STATUS_DEGENERATE, None
+        return {"status": STATUS_DEGENERATE}
     rows = []
     for (x, y), (u, v) in zip(wn, pn):
         rows.append([x, y, 1, 0, 0, 0, -u * x, -u * y, -u])
         rows.append([0, 0, 0, x, y, 1, -v * x, -v * y, -v])
     A = np.asarray(rows)
-    _, s, vt = np.linalg.svd(A)
-    if s[0] == 0 or (len(s) >= 8 and s[7] / s[0] < COLLINEAR_RTOL):
-        return None, STATUS_DEGENERATE, None
+    _, sv, vt = np.linalg.svd(A)
+    if sv[0] == 0 or (len(sv) >= 8 and sv[7] / sv[0] < COLLINEAR_RTOL):
+        return {"status": STATUS_DEGENERATE}
     hn = vt[-1]
     if abs(hn[8]) < 1e-12 * np.abs(hn).max():
-        return None, STATUS_DEGENERATE, None
-    hn = hn / hn[8]
-    hn = _refine(hn, wn, pn)
-    proj, _, den = _project(hn, wn)
+        return {"status": STATUS_DEGENERATE}
+    hn = _refine(hn / hn[8], wn, pn)
+    proj, _, _ = _project(hn, wn)
     if not np.all(np.isfinite(proj)):
-        return None, STATUS_DEGENERATE, None
-    scale = Tp[0, 0]
-    rmse = float(np.sqrt((((proj - pn) / scale) ** 2).sum(axis=1).mean()))
-    H = np.linalg.inv(Tp) @ hn.reshape(3, 3) @ Tw
-    if H[2, 2] == 0 or not np.all(np.isfinite(H)):
-        return None, STATUS_DEGENERATE, None
+        return {"status": STATUS_DEGENERATE}
+    # Tw = S . T(-centroid): local coordinates are world - centroid, scaled by s in wn.
+    s = Tw[0, 0]
+    origin = world.mean(axis=0)
+    H_local = np.linalg.inv(Tp) @ hn.reshape(3, 3) @ np.diag([s, s, 1.0])
+    H_local = H_local / H_local[2, 2]
+    Hinv_local = np.linalg.inv(H_local)
+    shift = np.array([[1.0, 0, -origin[0]], [0, 1.0, -origin[1]], [0, 0, 1.0]])
+    H = H_local @ shift
+    if H[2, 2] == 0 or not np.all(np.isfinite(H)) or not np.all(np.isfinite(Hinv_local)):
+        return {"status": STATUS_DEGENERATE}
     H = H / H[2, 2]
-    return [float(v) for v in H.ravel()], STATUS_OK, rmse
+    lx, ly = world[:, 0] - origin[0], world[:, 1] - origin[1]
+    u, v = _local_apply(H_local, lx, ly)
+    rmse = float(np.sqrt(((u - pix[:, 0]) ** 2 + (v - pix[:, 1]) ** 2).mean()))
+    return {
+        "status": STATUS_OK, "h": [float(x) for x in H.ravel()], "rmse_px": rmse,
+        "origin": [float(origin[0]), float(origin[1])],
+        "h_local": [float(x) for x in H_local.ravel()],
+        "hinv_local": [float(x) for x in Hinv_local.ravel()],
+    }
 
 
 def adjugate(h: Column | str) -> Column:
@@ -162,8 +190,23 @@ def apply_homography(m: Column | str, x: Column | str, y: Column | str) -> tuple
     return F.try_divide(u, w), F.try_divide(v, w)
 
 
-def project_point(m: Column, v: Column) -> Column:
+def apply_local(m: Column | str, origin_in: Column | None, origin_out: Column | None,
+                x: Column | str, y: Column | str) -> tuple[Column, Column]:
+    """Apply a matrix that works relative to origins: subtract ``origin_in`` from (x, y)
+    first and add ``origin_out`` to the result (either may be None)."""
+    xx = F.col(x) if isinstance(x, str) else x
+    yy = F.col(y) if isinstance(y, str) else y
+    if origin_in is not None:
+        xx, yy = xx - origin_in[0], yy - origin_in[1]
+    u, v = apply_homography(m, xx, yy)
+    if origin_out is not None:
+        u, v = origin_out[0] + u, origin_out[1] + v
+    return u, v
+
+
+def project_point(m: Column, v: Column, origin_in: Column | None = None,
+                  origin_out: Column | None = None) -> Column:
     """Project one ``struct<x,y>`` vertex; NULL vertex, coordinate or horizon gives NULL."""
-    px, py = apply_homography(m, v["x"], v["y"])
+    px, py = apply_local(m, origin_in, origin_out, v["x"], v["y"])
     return F.when(v.isNotNull() & px.isNotNull() & py.isNotNull(),
                   F.struct(px.alias("x"), py.alias("y")))

@@ -16,6 +16,7 @@ from trailkit.functions.homography import (
     STATUS_OK,
     adjugate,
     apply_homography,
+    apply_local,
     fit_homography,
     project_point,
 )
@@ -28,11 +29,10 @@ CAM = "camera_id"
 
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("point_id")
-    h, status, rmse = fit_homography(pdf[["easting", "northing"]].to_numpy(),
-                                     pdf[["px", "py"]].to_numpy())
+    fit = fit_homography(pdf[["easting", "northing"]].to_numpy(), pdf[["px", "py"]].to_numpy())
     return pd.DataFrame({
-        CAM: [int(pdf[CAM].iloc[0])], "n_points": [len(pdf)], "status": [status],
-        "h": [h], "rmse_px": [rmse],
+        CAM: [int(pdf[CAM].iloc[0])], "n_points": [len(pdf)], "status": [fit["status"]],
+        **{k: [fit.get(k)] for k in ("h", "rmse_px", "origin", "h_local", "hinv_local")},
     })
 
 
@@ -41,10 +41,12 @@ def fit_homographies(pairs: DataFrame) -> DataFrame:
 
     ``status`` is ``too_few_points`` below four pairs, ``degenerate`` when the world or
     pixel points lie on one line, else ``ok``; ``h`` and ``rmse_px`` are NULL unless ok.
-    Every pair is used: there is no outlier rejection.
+    Every pair is used: there is no outlier rejection. Besides the published columns,
+    each model carries ``origin``, ``h_local`` and ``hinv_local``, the same model relative
+    to its control points' centroid, which projections use for full precision.
     """
     return pairs.select(CAM, "point_id", "px", "py", "easting", "northing").groupBy(CAM).applyInPandas(
-        _fit_group, schemas.MODELS
+        _fit_group, schemas.MODELS_LOCAL
     )
 
 
@@ -59,18 +61,18 @@ def pixels_to_world(points: DataFrame, models: DataFrame, x: str = "px", y: str
     Points of cameras without an ``ok`` model, with a NULL coordinate, or on the horizon
     get NULL. The model table is joined as a dimension (broadcast when provably small).
     """
-    inv = inverse_models(models).select(CAM, "hinv")
+    inv = models.where(F.col("status") == STATUS_OK).select(CAM, "hinv_local", "origin")
     joined = join_dimension(points, inv, CAM, "left")
-    e, n = apply_homography("hinv", x, y)
-    return joined.withColumns({"easting": e, "northing": n}).drop("hinv")
+    e, n = apply_local("hinv_local", None, F.col("origin"), x, y)
+    return joined.withColumns({"easting": e, "northing": n}).drop("hinv_local", "origin")
 
 
 def world_to_pixels(points: DataFrame, models: DataFrame, x: str = "easting", y: str = "northing") -> DataFrame:
     """Add ``pred_px``, ``pred_py``: ``h`` applied to (x, y); NULL as in :func:`pixels_to_world`."""
-    ok = models.where(F.col("status") == STATUS_OK).select(CAM, "h")
+    ok = models.where(F.col("status") == STATUS_OK).select(CAM, "h_local", "origin")
     joined = join_dimension(points, ok, CAM, "left")
-    u, v = apply_homography("h", x, y)
-    return joined.withColumns({"pred_px": u, "pred_py": v}).drop("h")
+    u, v = apply_local("h_local", F.col("origin"), None, x, y)
+    return joined.withColumns({"pred_px": u, "pred_py": v}).drop("h_local", "origin")
 
 
 def georeference(detections: DataFrame, models: DataFrame) -> DataFrame:
@@ -79,8 +81,9 @@ def georeference(detections: DataFrame, models: DataFrame) -> DataFrame:
     return out.select("detection_id", CAM, "frame_ts", "track_id", "easting", "northing")
 
 
-def _ring_through(matrix: Column) -> Column:
-    return F.when(matrix.isNotNull(), F.transform("ring", lambda v: project_point(matrix, v)))
+def _ring_through(matrix: Column, origin_in: Column | None, origin_out: Column | None) -> Column:
+    return F.when(matrix.isNotNull(), F.transform(
+        "ring", lambda v: project_point(matrix, v, origin_in, origin_out)))
 
 
 def project_shapes(shapes: DataFrame, models: DataFrame) -> DataFrame:
@@ -90,14 +93,16 @@ def project_shapes(shapes: DataFrame, models: DataFrame) -> DataFrame:
     coordinate, or a vertex on the horizon, gives a NULL vertex; a camera without an
     ``ok`` model gives a NULL ring.
     """
-    inv = inverse_models(models)
+    ok = models.where(F.col("status") == STATUS_OK).select(CAM, "h_local", "hinv_local", "origin")
     src = shapes.where(F.col("space").isin("frame", "map")).select("shape_id", CAM, "space", "ring")
-    joined = join_dimension(src, inv, CAM, "left")
+    joined = join_dimension(src, ok, CAM, "left")
     to_map = F.col("space") == "frame"
+    origin = F.col("origin")
     return joined.select(
         "shape_id", CAM,
         F.when(to_map, "map").otherwise("frame").alias("space_out"),
-        F.when(to_map, _ring_through(F.col("hinv"))).otherwise(_ring_through(F.col("h"))).cast(schemas.RING)
+        F.when(to_map, _ring_through(F.col("hinv_local"), None, origin))
+        .otherwise(_ring_through(F.col("h_local"), origin, None)).cast(schemas.RING)
         .alias("ring_out"),
     )
 

@@ -56,7 +56,7 @@ def read_camera_extents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fit_homographies(spark: SparkSession, source_dir: str) -> DataFrame:
     """World-to-pixel model of every camera with usable control points."""
-    return _models(spark, source_dir)
+    return _models(spark, source_dir).select(*schemas.MODEL_COLUMNS)
 
 
 def camera_inverse_models(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def camera_health_report(spark: SparkSession, source_dir: str) -> DataFrame:
     cams = _cameras(spark, source_dir)
     extents, _ = read_extents(cams)
     pairs = _pairs(spark, source_dir)
-    return camera.camera_health(cams, extents, pairs, camera.fit_homographies(pairs),
+    return camera.camera_health(cams, extents, pairs, camera.fit_homographies(pairs).select(*schemas.MODEL_COLUMNS),
                                 _detections(spark, source_dir))
 
 

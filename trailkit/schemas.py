@@ -111,6 +111,14 @@ MODELS = StructType([
     StructField("h", ArrayType(DoubleType())),
     StructField("rmse_px", DoubleType()),
 ])
+MODEL_COLUMNS = [f.name for f in MODELS.fields]
+# Models also carry a local frame (relative to the control points' centroid) for
+# well-conditioned projections: h_local and its inverse hinv_local.
+MODELS_LOCAL = StructType(MODELS.fields + [
+    StructField("origin", ArrayType(DoubleType())),
+    StructField("h_local", ArrayType(DoubleType())),
+    StructField("hinv_local", ArrayType(DoubleType())),
+])
 
 EXTENT = StructType([
     StructField("xmin", DoubleType()),
