@@ -47,3 +47,23 @@ def test_extents_layouts_and_rejects(spark):
     assert {(r.camera_id, r.reason) for r in rej.collect()} == {
         (3, "missing"), (4, "unparsable_or_incomplete"), (5, "unparsable_or_incomplete"), (6, "inverted"),
         (7, "unparsable_or_incomplete")}
+
+
+def test_calibration_files_in_camera_folders(spark, tmp_path):
+    # Invented control points for two cameras, written as the original file layout.
+    (tmp_path / "7").mkdir()
+    (tmp_path / "8").mkdir()
+    (tmp_path / "7" / "pix.csv").write_text("1.0e+02,2.0e+02\n3.0e+02,4.0e+02\n")
+    (tmp_path / "7" / "utm.csv").write_text("5.0e+05,6.3e+06\n5.1e+05,6.31e+06\n")
+    (tmp_path / "8" / "pix.csv").write_text("1,2\n3,4\n5,6\n")
+    (tmp_path / "8" / "utm.csv").write_text("1,2\n")
+    (tmp_path / "7" / "orto_extents.json").write_text('{\n  "xmin": 1.0,\n  "ymin": 2.0,\n  "xmax": 3.0,\n  "ymax": 4.0\n}\n')
+    from trailkit.sources.calib import read_calib_files, read_extent_files
+
+    lines = read_calib_files(spark, f"{tmp_path}/*/pix.csv", f"{tmp_path}/*/utm.csv")
+    pairs, rejected = read_control_points(lines)
+    assert sorted(tuple(r) for r in pairs.collect()) == [
+        (7, 1, 100.0, 200.0, 5e5, 6.3e6), (7, 2, 300.0, 400.0, 5.1e5, 6.31e6)]
+    assert [(r.camera_id, r.reason) for r in rejected.collect()] == [(8, "unequal_line_counts")]
+    ext, _ = read_extents(read_extent_files(spark, f"{tmp_path}/*/orto_extents.json"))
+    assert [(r.camera_id, r.xmin, r.ymax) for r in ext.collect()] == [(7, 1.0, 4.0)]

@@ -103,3 +103,37 @@ def read_extents(cameras: DataFrame) -> tuple[DataFrame, DataFrame]:
         "camera_id", "e.xmin", "e.ymin", "e.xmax", "e.ymax", "ortho_width", "ortho_height")
     rejected = tagged.where(F.col("reason").isNotNull()).select("camera_id", "reason")
     return extents, rejected
+
+
+def read_calib_files(spark, pixel_glob: str, world_glob: str) -> DataFrame:
+    """Load control-point files laid out one folder per camera into ``calib_lines`` rows.
+
+    ``pixel_glob`` and ``world_glob`` match headerless two-column CSV files (for example
+    ``/cams/*/pix.csv`` and ``/cams/*/utm.csv``); the camera id is the numeric name of each
+    file's parent folder. Each file is read whole (control-point files are small) and split
+    into numbered lines, which :func:`read_control_points` then validates and pairs.
+    """
+    def lines(glob: str, side: str) -> DataFrame:
+        files = spark.read.text(glob, wholetext=True).withColumn("path", F.input_file_name())
+        camera = F.regexp_extract("path", r"/([^/]+)/[^/]+$", 1).try_cast("bigint")
+        return files.select(
+            camera.alias("camera_id"), F.lit(side).alias("side"),
+            F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("pos", "line"),
+        ).select("camera_id", "side", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+
+    return lines(pixel_glob, "pixel").unionByName(lines(world_glob, "world"))
+
+
+def read_extent_files(spark, glob: str) -> DataFrame:
+    """Load orthophoto extent files (one JSON object each, any layout) as camera rows.
+
+    The camera id is the numeric name of each file's parent folder; the text goes to
+    ``extent_json`` for :func:`read_extents`. ``ortho_width`` and ``ortho_height`` are
+    unknown here and left NULL.
+    """
+    files = spark.read.text(glob, wholetext=True).withColumn("path", F.input_file_name())
+    return files.select(
+        F.regexp_extract("path", r"/([^/]+)/[^/]+$", 1).try_cast("bigint").alias("camera_id"),
+        F.lit(None).cast("int").alias("ortho_width"), F.lit(None).cast("int").alias("ortho_height"),
+        F.col("value").alias("extent_json"),
+    )

@@ -33,7 +33,7 @@ def append_table(df: DataFrame, name: str) -> DataFrame:
     """Create ``name`` with ``df``'s columns if absent, then append ``df`` by column name."""
     spark = df.sparkSession
     if not table_exists(spark, name):
-        df.limit(0).write.format("parquet").saveAsTable(name)
+        spark.catalog.createTable(name, source="parquet", schema=df.schema)
     df.write.mode("append").format("parquet").saveAsTable(name)
     return spark.table(name)
 
