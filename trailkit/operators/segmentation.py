@@ -77,29 +77,38 @@ def flag_trip_starts(points: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S,
     return flagged.drop("prev_datetime", "has_prev", "prev_lon", "prev_lat", "_dist")
 
 
-def number_trips(flagged: DataFrame) -> DataFrame:
+# Name of the optional time-range column that segmentation can pass on to trip building.
+TIME_CHUNK = "_time_chunk"
+
+
+def number_trips(flagged: DataFrame, keep_chunk: bool = False) -> DataFrame:
     """Add ``group_id`` (int): sum of the device's flags at or before each fix's time.
 
     The frame is RANGE in time order with NULL times last and equal to each other, so
     equal times share a number, numbers may skip, and a fix earlier than every flagged
     fix gets 0.
     """
-    summed = with_running_sum(flagged, [DEVICE], TIME_ORDER, "flag", "group_id")
+    summed = with_running_sum(flagged, [DEVICE], TIME_ORDER, "flag", "group_id",
+                              keep_chunk=TIME_CHUNK if keep_chunk else None)
     return summed.withColumn("group_id", F.col("group_id").cast("int"))
 
 
 def segment_trips(points: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S,
-                  max_jump_m: float | None = None, salt: str | None = None) -> DataFrame:
+                  max_jump_m: float | None = None, salt: str | None = None,
+                  keep_time_chunk: bool = False) -> DataFrame:
     """Label every fix with its device's trip number ``group_id`` and trip id ``ident``.
 
     Returns the input columns unchanged plus ``group_id`` (int) and ``ident`` (UUID form,
     equal within one (device_id, group_id), different across them). Fixes with a NULL
     device are left out. Fixes with a NULL index take part in numbering (they sort last
     in index order) but are not returned.
+
+    ``keep_time_chunk`` also returns ``_time_chunk``, the time range each fix was numbered
+    in; trip building uses it to de-duplicate fixes without another shuffle.
     """
-    cols = points.columns
+    cols = points.columns + ([TIME_CHUNK] if keep_time_chunk else [])
     numbered = number_trips(flag_trip_starts(points.where(F.col(DEVICE).isNotNull()),
-                                             max_gap_s, max_jump_m))
+                                             max_gap_s, max_jump_m), keep_chunk=keep_time_chunk)
     return (
         numbered.where(F.col("indx").isNotNull())
         .withColumn("ident", trip_uuid(DEVICE, "group_id", salt))

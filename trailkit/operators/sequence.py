@@ -151,13 +151,15 @@ def with_running_sum(
     order: Sequence[str],
     value: str,
     out: str,
+    keep_chunk: str | None = None,
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over rows of the same key at or before this row.
 
     The frame is RANGE: rows equal in every ``order`` column are peers and share the sum
     (NULLS LAST, NULL equal to NULL). Group numbers built this way may skip values.
+    ``keep_chunk`` keeps the chunk under that name (see :func:`with_running_sums`).
     """
-    return with_running_sums(df, keys, order, {out: value})
+    return with_running_sums(df, keys, order, {out: value}, keep_chunk)
 
 
 def with_running_sums(
@@ -165,8 +167,15 @@ def with_running_sums(
     keys: Sequence[str],
     order: Sequence[str],
     sums: Mapping[str, str],
+    keep_chunk: str | None = None,
 ) -> DataFrame:
-    """Several RANGE running sums in one pass: ``sums`` maps output column to value column."""
+    """Several RANGE running sums in one pass: ``sums`` maps output column to value column.
+
+    With ``keep_chunk``, the chunk column is kept under that name. The result is then
+    hash-partitioned and sorted by (keys, chunk, order), and the chunk is a function of
+    the leading order value, so a later grouping by (keys, chunk, leading order column)
+    needs no further shuffle or sort.
+    """
     stats = hot_key_stats(df, keys, order[0])
     tagged = _tag(df, stats, keys, order[0])
     w = (
@@ -183,6 +192,7 @@ def with_running_sums(
         F.coalesce(F.sum(f"_tot_{o}").over(before), F.lit(0)).alias(f"_off_{o}") for o in sums
     ])
     joined = _null_safe_join(local, carry, keys, [CHUNK])
-    return joined.withColumns({
+    out = joined.withColumns({
         o: F.col(o) + F.coalesce(F.col(f"_off_{o}"), F.lit(0)) for o in sums
-    }).drop(*[f"_off_{o}" for o in sums], CHUNK)
+    }).drop(*[f"_off_{o}" for o in sums])
+    return out.withColumnRenamed(CHUNK, keep_chunk) if keep_chunk else out.drop(CHUNK)

@@ -73,13 +73,27 @@ def _finish(agg: DataFrame, ordered: bool) -> DataFrame:
     return out.orderBy(*KEY) if ordered else out
 
 
+def _kept_fixes(segmented: DataFrame, cols) -> DataFrame:
+    """One row per (device_id, datetime) of segmented fixes, the lowest index.
+
+    When the segmented rows carry the time-range column of segmentation, it joins the
+    grouping key: it is a function of (device_id, datetime), so the groups are the same,
+    and the rows are already partitioned and sorted by it.
+    """
+    from trailkit.operators.segmentation import TIME_CHUNK
+
+    if TIME_CHUNK in segmented.columns:
+        return dedupe_fixes(segmented.select(TIME_CHUNK, *cols), keys=(DEVICE, TIME_CHUNK, "datetime")).drop(TIME_CHUNK)
+    return dedupe_fixes(segmented.select(*cols))
+
+
 def trip_summary(segmented: DataFrame, min_points: int = 2, ordered: bool = True) -> DataFrame:
     """Per trip: id, time span, number of kept fixes and index bounds; no lines.
 
     Fixes are first deduplicated per (device_id, datetime), keeping the lowest index.
     Trips with fewer than ``min_points`` kept fixes are dropped.
     """
-    kept = dedupe_fixes(segmented.select(DEVICE, "datetime", "indx", "group_id", "ident"))
+    kept = _kept_fixes(segmented, [DEVICE, "datetime", "indx", "group_id", "ident"])
     out = kept.groupBy(*KEY).agg(
         F.min("ident").alias("trip_id"),
         F.min("datetime").alias("start_date"),
@@ -104,7 +118,7 @@ def build_trips(segmented: DataFrame, min_points: int = 2, ordered: bool = False
     (device_id, datetime) first, keeping the lowest index; trips need ``min_points``
     kept fixes. ``ordered`` sorts by key, which costs a range shuffle.
     """
-    kept = dedupe_fixes(segmented.select(DEVICE, "datetime", "indx", "lon", "lat", "group_id", "ident"))
+    kept = _kept_fixes(segmented, [DEVICE, "datetime", "indx", "lon", "lat", "group_id", "ident"])
     agg = kept.groupBy(*KEY).agg(
         F.min("ident").alias("trip_id"),
         F.min("datetime").alias("start_date"),

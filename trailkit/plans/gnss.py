@@ -26,7 +26,7 @@ def _segmented(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
 
 
 def _trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trips.build_trips(_segmented(spark, source_dir))
+    return trips.build_trips(_segmented(spark, source_dir, keep_time_chunk=True))
 
 
 # --- checked input -------------------------------------------------------------------
@@ -130,7 +130,7 @@ def trip_count_by_gap_limit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trip_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trip spans, point counts and index bounds in device and trip order."""
-    return trips.trip_summary(_segmented(spark, source_dir))
+    return trips.trip_summary(_segmented(spark, source_dir, keep_time_chunk=True))
 
 
 def build_trips(spark: SparkSession, source_dir: str) -> DataFrame:

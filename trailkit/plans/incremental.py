@@ -73,7 +73,7 @@ def build_segmented(fixes: DataFrame) -> DataFrame:
 
 
 def build_trip_table(fixes: DataFrame) -> DataFrame:
-    return trips.build_trips(segmentation.segment_trips(fixes))
+    return trips.build_trips(segmentation.segment_trips(fixes, keep_time_chunk=True))
 
 
 def build_sessions(fixes: DataFrame) -> DataFrame:
