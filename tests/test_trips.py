@@ -83,3 +83,8 @@ def test_endpoints_and_ranking(spark):
     assert ends["a"].direct_m == 0 and ends["a"].end_lon == 10.0
     top = longest_trips(_trips(spark, rows)).collect()
     assert [(r.rank, r.device_id) for r in top] == [(1, "b"), (2, "a")]
+
+
+def test_line_column_records_its_reference_system(spark):
+    trips = _trips(spark, [("d", 1, 0, 10.0, 57.0), ("d", 2, 10, 10.1, 57.0)])
+    assert trips.schema["geom"].metadata == {"srid": 4326}

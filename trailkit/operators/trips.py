@@ -21,6 +21,8 @@ KEY = schemas.TRIP_KEY
 # Constant group and trip id of per-device lines, when fixes are not segmented.
 DEVICE_LINE_GROUP_ID = 0
 DEVICE_LINE_TRIP_ID = "12345678-123d-4321-a123-123456789abc"
+# Lines hold WGS84 longitude/latitude; the reference system is recorded on the column.
+LINE_METADATA = {"srid": 4326}
 
 
 def dedupe_fixes(points: DataFrame, keys: Sequence[str] = (DEVICE, "datetime")) -> DataFrame:
@@ -67,7 +69,7 @@ def _finish(agg: DataFrame, ordered: bool) -> DataFrame:
     )
     out = trips.select(
         F.col(DEVICE).cast("string"), F.col("group_id").cast("bigint"), F.col("trip_id").cast("string"),
-        "start_date", "end_date", F.col("geom").cast(schemas.LINE), "length",
+        "start_date", "end_date", F.col("geom").cast(schemas.LINE).alias("geom", metadata=LINE_METADATA), "length",
         F.col("min_point_id").cast("bigint"), F.col("max_point_id").cast("bigint"),
     )
     return out.orderBy(*KEY) if ordered else out
