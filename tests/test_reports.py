@@ -101,3 +101,29 @@ def test_estimates_within_stated_error(spark, sf001):
     est = camera.approx_camera_distinct_tracks(spark, sf001).toPandas().set_index(["camera_id", "day"]).join(exact_t)
     tol = np.where(est.n < 100, 2, 0.05 * est.n)
     assert len(est) == len(exact_t) and (abs(est.n_tracks_est - est.n) <= tol).all()
+
+
+def test_trip_stops_brute_force(trips_pdf):
+    trips, pdf = trips_pdf
+    got = T.trip_stops(trips).toPandas()
+    rows = []
+    for dev, g in pdf.sort_values(["start_date", "group_id"]).groupby("device_id"):
+        g = g.reset_index(drop=True)
+        for i in range(1, len(g)):
+            a, b = g.iloc[i - 1], g.iloc[i]
+            rows.append((dev, a.group_id, b.group_id, (b.start_date - a.end_date).total_seconds()))
+    want = sorted(rows)
+    have = sorted(zip(got.device_id, got.from_group_id, got.to_group_id, got.stop_s))
+    assert len(have) == len(want)
+    assert all(h[:3] == w[:3] and abs(h[3] - w[3]) < 1e-6 for h, w in zip(have, want))
+
+
+def test_daily_coverage_brute_force(spark, odd):
+    got = gnss.device_daily_coverage(spark, odd).toPandas().set_index(["device_id", "day"])
+    fx = read_fixes(spark, odd).toPandas()
+    fx = fx[fx.device_id.notna() & fx.datetime.notna()].assign(day=lambda d: d.datetime.dt.date)
+    exp = fx.groupby(["device_id", "day"]).agg(n=("indx", "size"), h=("datetime", lambda s: s.dt.hour.nunique()))
+    nopos = (fx.lon.isna() | fx.lat.isna()).groupby([fx.device_id, fx.day]).mean()
+    m = got.join(exp).join(nopos.rename("np"))
+    assert len(m) == len(exp) and (m.n_rows == m.n).all() and (m.n_hours == m.h).all()
+    assert np.allclose(m.share_no_position, m.np)

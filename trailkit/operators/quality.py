@@ -77,3 +77,23 @@ def hourly_fix_counts(fixes: DataFrame) -> DataFrame:
         .groupBy("hour")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("device_id").alias("n_devices"))
     )
+
+
+def device_daily_coverage(fixes: DataFrame) -> DataFrame:
+    """Per device and fix day: first and last fix, hours with fixes, and data quality shares.
+
+    Counts every row (copies too) with a device and a time; ``share_no_position`` is the
+    share of rows without a usable position (NULL or NaN coordinate), ``share_late`` the
+    share received more than 600 s after the fix.
+    """
+    rows = fixes.where(F.col("device_id").isNotNull() & F.col("datetime").isNotNull())
+    no_pos = F.col("lon").isNull() | F.col("lat").isNull() | F.isnan("lon") | F.isnan("lat")
+    late = seconds_between("datetime", "recv_time") > F.lit(600)
+    return rows.groupBy("device_id", F.to_date("datetime").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("datetime").alias("first_fix"),
+        F.max("datetime").alias("last_fix"),
+        F.count_distinct(F.hour("datetime")).alias("n_hours"),
+        (F.count(F.when(no_pos, 1)) / F.count(F.lit(1))).alias("share_no_position"),
+        (F.count(F.when(late, 1)) / F.count(F.lit(1))).alias("share_late"),
+    )

@@ -312,3 +312,31 @@ def longest_trips(trips: DataFrame, n: int = 100) -> DataFrame:
     )
     w = Window.orderBy(F.col("length").desc(), F.col(DEVICE).asc(), F.col("group_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *KEY, "trip_id", "length")
+
+
+def trip_stops(trips: DataFrame) -> DataFrame:
+    """Pauses between consecutive trips of each device.
+
+    For every trip after a device's first (in start-time order): where and when the
+    previous trip ended, when this one started, the pause in seconds, and the geodesic
+    metres between the previous end and this start (drift or a jump while not recording).
+    Positions are NULL when a trip has no vertices. Uses the skew-safe ordered scan.
+    """
+    from trailkit.operators.sequence import with_previous
+
+    g = F.col("geom")
+    ends = trips.select(
+        DEVICE, "group_id", "start_date", "end_date",
+        F.when(F.size(g) > 0, g[0]["x"]).alias("start_lon"), F.when(F.size(g) > 0, g[0]["y"]).alias("start_lat"),
+        F.when(F.size(g) > 0, F.element_at(g, -1)["x"]).alias("end_lon"),
+        F.when(F.size(g) > 0, F.element_at(g, -1)["y"]).alias("end_lat"),
+    )
+    prev = with_previous(ends, [DEVICE], ["start_date", "group_id"], ["group_id", "end_date", "end_lon", "end_lat"])
+    return prev.where("has_prev").select(
+        DEVICE,
+        F.col("prev_group_id").alias("from_group_id"), F.col("group_id").alias("to_group_id"),
+        F.col("prev_end_date").alias("stop_start"), F.col("start_date").alias("stop_end"),
+        duration_s("prev_end_date", "start_date").alias("stop_s"),
+        F.col("prev_end_lon").alias("lon"), F.col("prev_end_lat").alias("lat"),
+        geodesic_m("prev_end_lon", "prev_end_lat", "start_lon", "start_lat").alias("moved_m"),
+    )

@@ -207,8 +207,18 @@ def longest_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return trips.longest_trips(_trips(spark, source_dir))
 
 
+def trip_stops(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pauses between consecutive trips of each device, with place, length and drift."""
+    return trips.trip_stops(_trips(spark, source_dir))
+
+
 # --- reports -------------------------------------------------------------------------
 
+def device_daily_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per device and day: first and last fix, active hours, shares without position or late."""
+    return quality.device_daily_coverage(read_fixes(spark, source_dir))
+
+
 def duplicate_fix_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.duplicate_fix_report(read_fixes(spark, source_dir))
 
