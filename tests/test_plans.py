@@ -41,3 +41,15 @@ def test_point_extract_prunes_columns_and_pushes_filter(spark, sf0001):
     assert "PushedFilters: [In(device_id" in plan
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "recv_time" not in read_schema and "hdop" not in read_schema
+
+
+def test_sessions_shuffle_the_fixes_once(spark, sf0001):
+    """The running sum reuses the lag scan's (device, chunk) partitioning: no exchange between."""
+    import re
+
+    plan = _plan(gnss.session_window_trips(spark, sf0001)).split("\n")
+    sum_at = next(i for i, line in enumerate(plan) if "Window [sum(_start" in line)
+    lag_at = next(i for i, line in enumerate(plan) if i > sum_at and "Window [row_number()" in line)
+    chunk = re.compile(r"windowspecdefinition\(device_id#\d+, (_chunk#\d+)")
+    assert chunk.search(plan[sum_at]).group(1) == chunk.search(plan[lag_at]).group(1)
+    assert not any("Exchange" in line for line in plan[sum_at:lag_at])

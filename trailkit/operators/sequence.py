@@ -118,11 +118,14 @@ def with_previous(
     cols: Sequence[str],
     prefix: str = "prev_",
     has_prev: str = "has_prev",
+    keep_chunk: bool = False,
 ) -> DataFrame:
     """Add ``prefix + c`` = value of ``c`` on the previous row of the same key.
 
     Rows are ordered by ``order`` ascending with NULLS LAST; include enough columns to make
     the order total where it matters. ``has_prev`` is False on each key's first row.
+    ``keep_chunk`` keeps the ``_chunk`` column, so that a following running sum over the
+    same keys and leading order column reuses this partitioning instead of shuffling again.
     """
     stats = hot_key_stats(df, keys, order[0])
     tagged = _tag(df, stats, keys, order[0])
@@ -142,7 +145,8 @@ def with_previous(
     out = joined.withColumns({
         prefix + c: F.when(first, F.col("_prev_last")[f"_c_{c}"]).otherwise(F.col(prefix + c)) for c in cols
     }).withColumn(has_prev, ~first | F.col("_prev_last").isNotNull())
-    return out.drop("_rn", "_prev_last", CHUNK)
+    out = out.drop("_rn", "_prev_last")
+    return out if keep_chunk else out.drop(CHUNK)
 
 
 def with_running_sum(
@@ -177,14 +181,18 @@ def with_running_sums(
     needs no further shuffle or sort.
     """
     stats = hot_key_stats(df, keys, order[0])
-    tagged = _tag(df, stats, keys, order[0])
+    if CHUNK in df.columns:
+        # Chunks from a previous scan over the same keys and leading order column.
+        tagged, hot_rows = df, _only_hot(df, stats, keys)
+    else:
+        tagged = _tag(df, stats, keys, order[0])
+        hot_rows = _tag(_only_hot(df, stats, keys), stats, keys, order[0])
     w = (
         Window.partitionBy(*keys, CHUNK)
         .orderBy(*_sort_keys(order))
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     local = tagged.withColumns({o: F.sum(v).over(w) for o, v in sums.items()})
-    hot_rows = _tag(_only_hot(df, stats, keys), stats, keys, order[0])
     totals = hot_rows.groupBy(*keys, CHUNK).agg(
         *[F.sum(v).alias(f"_tot_{o}") for o, v in sums.items()])
     before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)

@@ -19,7 +19,8 @@ def session_ids(fixes: DataFrame, gap_s: float = DEFAULT_GAP_S) -> DataFrame:
     """
     rows = fixes.where(F.col("device_id").isNotNull() & F.col("datetime").isNotNull()).select(
         "device_id", "datetime")
-    prev = with_previous(rows, ["device_id"], ["datetime"], ["datetime"])
+    # Both scans are in time order, so the running sum reuses the lag scan's partitioning.
+    prev = with_previous(rows, ["device_id"], ["datetime"], ["datetime"], keep_chunk=True)
     flagged = prev.withColumn(
         "_start",
         F.when(~F.col("has_prev") | (seconds_between("prev_datetime", "datetime") > F.lit(gap_s)), 1).otherwise(0),

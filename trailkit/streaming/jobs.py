@@ -59,9 +59,14 @@ def ingest_fixes(stream: DataFrame, out_dir: str, checkpoint: str, available_now
                .dropDuplicates([*schemas.FIX_COLUMNS, "reason", "_arrived"]).drop("_arrived"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(batch.where(F.col("reason").isNull()).select(*schemas.FIX_COLUMNS),
-                         f"{out_dir}/fixes", batch_id)
-        _overwrite_batch(batch.where(F.col("reason").isNotNull()), f"{out_dir}/quarantine", batch_id)
+        # Two outputs from one micro-batch: keep it so the stateful plan runs once.
+        batch.persist()
+        try:
+            _overwrite_batch(batch.where(F.col("reason").isNull()).select(*schemas.FIX_COLUMNS),
+                             f"{out_dir}/fixes", batch_id)
+            _overwrite_batch(batch.where(F.col("reason").isNotNull()), f"{out_dir}/quarantine", batch_id)
+        finally:
+            batch.unpersist()
 
     return _start(deduped.writeStream.foreachBatch(write), checkpoint, available_now, processing_time)
 
@@ -153,8 +158,9 @@ def hourly_fix_counts(stream: DataFrame, root: str, checkpoint: str, available_n
                 .withColumns({"day": F.to_date("hour"), "batch": F.lit(int(batch_id))}))
         (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "batch").parquet(f"{root}/hour_devices"))
-        # Days are few per batch (a bounded list of dates, not data).
-        days = [r[0] for r in part.select("day").distinct().collect()]
+        # Days are few per batch (a bounded list of dates, not data); read back what was stored.
+        stored = spark.read.parquet(f"{root}/hour_devices").where(F.col("batch") == int(batch_id))
+        days = [r[0] for r in stored.select("day").distinct().collect()]
         if not days:
             return
         store = spark.read.parquet(f"{root}/hour_devices").where(F.col("day").isin(days))
