@@ -159,11 +159,12 @@ def hourly_fix_counts(stream: DataFrame, root: str, checkpoint: str, available_n
         (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "batch").parquet(f"{root}/hour_devices"))
         # Days are few per batch (a bounded list of dates, not data); read back what was stored.
-        stored = spark.read.parquet(f"{root}/hour_devices").where(F.col("batch") == int(batch_id))
+        stored = spark.read.schema(part.schema).parquet(f"{root}/hour_devices").where(
+            F.col("batch") == int(batch_id))
         days = [r[0] for r in stored.select("day").distinct().collect()]
         if not days:
             return
-        store = spark.read.parquet(f"{root}/hour_devices").where(F.col("day").isin(days))
+        store = spark.read.schema(part.schema).parquet(f"{root}/hour_devices").where(F.col("day").isin(days))
         hourly = store.groupBy("day", "hour").agg(
             F.sum("n").cast("bigint").alias("n_rows"), F.count_distinct("device_id").alias("n_devices"))
         (hourly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
