@@ -75,3 +75,15 @@ def test_result_ignores_partitioning_and_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old_p)
         spark.conf.set("spark.sql.session.timeZone", old_tz)
+
+
+def test_labels_stored_apart_join_back(spark):
+    from trailkit.operators.segmentation import attach_groups, attach_trip_ids
+
+    pts = _input(spark)
+    seg = segment_trips(pts)
+    labels = seg.select("device_id", "indx", "group_id")
+    keys = trip_keys(seg)
+    back = attach_trip_ids(attach_groups(pts, labels), keys)
+    cols = ["device_id", "indx", "group_id", "ident"]
+    assert sorted(tuple(r) for r in back.select(*cols).collect()) == sorted(tuple(r) for r in seg.select(*cols).collect())
