@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trailkit.functions.geodesic import geodesic_m
 from trailkit.functions.ids import trip_uuid
 from trailkit.functions.timefn import seconds_between
-from trailkit.operators.sequence import with_previous, with_running_sum
+from trailkit.operators.sequence import hot_key_stats, with_previous, with_running_sum
 
 DEVICE = "device_id"
 # Point-index order within a device, NULLs last; position breaks ties between re-sent rows.
@@ -59,7 +59,7 @@ def _start_flag(max_gap_s: float, jump: Column | None) -> Column:
 
 
 def flag_trip_starts(points: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S,
-                     max_jump_m: float | None = None) -> DataFrame:
+                     max_jump_m: float | None = None, stats: DataFrame | None = None) -> DataFrame:
     """Add ``flag`` (int): 1 where a fix starts a new trip, else 0.
 
     A fix starts a trip if it is its device's first in index order, if its own or the
@@ -68,7 +68,7 @@ def flag_trip_starts(points: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S,
     a geodesic jump over that many metres also splits; an unknown distance does not.
     """
     cols = ["datetime"] + (["lon", "lat"] if max_jump_m is not None else [])
-    prev = with_previous(points, [DEVICE], INDEX_ORDER, cols)
+    prev = with_previous(points, [DEVICE], INDEX_ORDER, cols, stats=stats)
     jump = None
     if max_jump_m is not None:
         prev = prev.withColumn("_dist", geodesic_m("prev_lon", "prev_lat", "lon", "lat"))
@@ -81,7 +81,7 @@ def flag_trip_starts(points: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S,
 TIME_CHUNK = "_time_chunk"
 
 
-def number_trips(flagged: DataFrame, keep_chunk: bool = False) -> DataFrame:
+def number_trips(flagged: DataFrame, keep_chunk: bool = False, stats: DataFrame | None = None) -> DataFrame:
     """Add ``group_id`` (int): sum of the device's flags at or before each fix's time.
 
     The frame is RANGE in time order with NULL times last and equal to each other, so
@@ -89,7 +89,7 @@ def number_trips(flagged: DataFrame, keep_chunk: bool = False) -> DataFrame:
     fix gets 0.
     """
     summed = with_running_sum(flagged, [DEVICE], TIME_ORDER, "flag", "group_id",
-                              keep_chunk=TIME_CHUNK if keep_chunk else None)
+                              keep_chunk=TIME_CHUNK if keep_chunk else None, stats=stats)
     return summed.withColumn("group_id", F.col("group_id").cast("int"))
 
 
@@ -107,8 +107,11 @@ def segment_trips(points: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S,
     in; trip building uses it to de-duplicate fixes without another shuffle.
     """
     cols = points.columns + ([TIME_CHUNK] if keep_time_chunk else [])
-    numbered = number_trips(flag_trip_starts(points.where(F.col(DEVICE).isNotNull()),
-                                             max_gap_s, max_jump_m), keep_chunk=keep_time_chunk)
+    rows = points.where(F.col(DEVICE).isNotNull())
+    # Both passes see the same rows: one table of hot devices serves both.
+    stats = hot_key_stats(rows, [DEVICE], ["indx", "datetime"])
+    numbered = number_trips(flag_trip_starts(rows, max_gap_s, max_jump_m, stats=stats),
+                            keep_chunk=keep_time_chunk, stats=stats)
     return (
         numbered.where(F.col("indx").isNotNull())
         .withColumn("ident", trip_uuid(DEVICE, "group_id", salt))
@@ -146,12 +149,14 @@ def trip_counts_by_gap_limit(points: DataFrame, limits=(60, 120, 300, 600, 1800)
     """
     from trailkit.operators.sequence import with_running_sums
 
-    prev = with_previous(points.where(F.col(DEVICE).isNotNull()).select(DEVICE, "indx", "datetime", "lon", "lat"),
-                         [DEVICE], INDEX_ORDER, ["datetime"])
+    rows = points.where(F.col(DEVICE).isNotNull()).select(DEVICE, "indx", "datetime", "lon", "lat")
+    stats = hot_key_stats(rows, [DEVICE], ["indx", "datetime"])
+    prev = with_previous(rows, [DEVICE], INDEX_ORDER, ["datetime"], stats=stats)
     gap = seconds_between("prev_datetime", "datetime")
     always = ~F.col("has_prev") | F.col("datetime").isNull() | F.col("prev_datetime").isNull()
     flagged = prev.withColumns({f"_f{lim}": F.when(always | (gap > F.lit(lim)), 1).otherwise(0) for lim in limits})
-    numbered = with_running_sums(flagged, [DEVICE], TIME_ORDER, {f"_g{lim}": f"_f{lim}" for lim in limits})
+    numbered = with_running_sums(flagged, [DEVICE], TIME_ORDER, {f"_g{lim}": f"_f{lim}" for lim in limits},
+                                 stats=stats)
     kept = numbered.where(F.col("indx").isNotNull()).select(DEVICE, "datetime", *[f"_g{lim}" for lim in limits]).distinct()
     stacked = kept.select(DEVICE, F.explode(F.array(*[
         F.struct(F.lit(lim).alias("max_gap_s"), F.col(f"_g{lim}").alias("group_id")) for lim in limits

@@ -72,28 +72,35 @@ def rows_per_group(df: DataFrame) -> int:
     return int(conf) if conf else DEFAULT_ROWS_PER_GROUP
 
 
-def hot_key_stats(df: DataFrame, keys: Sequence[str], lead: str) -> DataFrame:
-    """Keys with more than ``rowsPerGroup`` rows, their lead-value origin, chunk count and width."""
+def hot_key_stats(df: DataFrame, keys: Sequence[str], leads: str | Sequence[str]) -> DataFrame:
+    """Keys with more than ``rowsPerGroup`` rows: chunk count and, per leading order column,
+    the origin and width of its ranges. One table can serve several scans of the same rows."""
     target = rows_per_group(df)
-    v = _numeric(df, lead)
+    leads = [leads] if isinstance(leads, str) else list(leads)
     n_chunks = F.ceil(F.col("_n") / F.lit(target)).cast("int")
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for lead in leads:
+        v = _numeric(df, lead)
+        aggs += [F.min(v).alias(f"_lo_{lead}"), F.max(v).alias(f"_hi_{lead}")]
     return (
-        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(v).alias("_lo"), F.max(v).alias("_hi"))
+        df.groupBy(*keys).agg(*aggs)
         .where(F.col("_n") > F.lit(target))
-        .select(*keys, "_lo", n_chunks.alias("_nch"), ((F.col("_hi") - F.col("_lo")) / n_chunks).alias("_w"))
+        .select(*keys, n_chunks.alias("_nch"), *[c for lead in leads for c in (
+            F.col(f"_lo_{lead}"), ((F.col(f"_hi_{lead}") - F.col(f"_lo_{lead}")) / n_chunks).alias(f"_w_{lead}"))])
     )
 
 
 def _tag(df: DataFrame, stats: DataFrame, keys: Sequence[str], lead: str) -> DataFrame:
     v = _numeric(df, lead)
-    tagged = _null_safe_join(df, stats, keys)
+    tagged = _null_safe_join(df, stats.select(*keys, "_nch", f"_lo_{lead}", f"_w_{lead}"), keys)
+    lo, w = F.col(f"_lo_{lead}"), F.col(f"_w_{lead}")
     chunk = (
         F.when(F.col("_nch").isNull(), F.lit(0))
         .when(v.isNull(), F.col("_nch"))
-        .when(F.col("_w").isNull() | (F.col("_w") <= 0), F.lit(0))
-        .otherwise(F.least(F.floor((v - F.col("_lo")) / F.col("_w")).cast("int"), F.col("_nch") - 1))
+        .when(w.isNull() | (w <= 0), F.lit(0))
+        .otherwise(F.least(F.floor((v - lo) / w).cast("int"), F.col("_nch") - 1))
     )
-    return tagged.withColumn(CHUNK, chunk).drop("_lo", "_nch", "_w")
+    return tagged.withColumn(CHUNK, chunk).drop("_nch", f"_lo_{lead}", f"_w_{lead}")
 
 
 def _only_hot(df: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -108,7 +115,7 @@ def _only_hot(df: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame
 
 def with_chunks(df: DataFrame, keys: Sequence[str], lead: str) -> DataFrame:
     """Tag rows with ``_chunk`` (see module doc)."""
-    return _tag(df, hot_key_stats(df, keys, lead), keys, lead)
+    return _tag(df, hot_key_stats(df, keys, [lead]), keys, lead)
 
 
 def with_previous(
@@ -119,6 +126,7 @@ def with_previous(
     prefix: str = "prev_",
     has_prev: str = "has_prev",
     keep_chunk: bool = False,
+    stats: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` = value of ``c`` on the previous row of the same key.
 
@@ -126,8 +134,11 @@ def with_previous(
     the order total where it matters. ``has_prev`` is False on each key's first row.
     ``keep_chunk`` keeps the ``_chunk`` column, so that a following running sum over the
     same keys and leading order column reuses this partitioning instead of shuffling again.
+    ``stats`` is a :func:`hot_key_stats` table covering ``order[0]``, to share one between
+    scans of the same rows.
     """
-    stats = hot_key_stats(df, keys, order[0])
+    if stats is None:
+        stats = hot_key_stats(df, keys, order[0])
     tagged = _tag(df, stats, keys, order[0])
     w = Window.partitionBy(*keys, CHUNK).orderBy(*_sort_keys(order))
     local = tagged.withColumn("_rn", F.row_number().over(w)).withColumns(
@@ -156,6 +167,7 @@ def with_running_sum(
     value: str,
     out: str,
     keep_chunk: str | None = None,
+    stats: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over rows of the same key at or before this row.
 
@@ -163,7 +175,7 @@ def with_running_sum(
     (NULLS LAST, NULL equal to NULL). Group numbers built this way may skip values.
     ``keep_chunk`` keeps the chunk under that name (see :func:`with_running_sums`).
     """
-    return with_running_sums(df, keys, order, {out: value}, keep_chunk)
+    return with_running_sums(df, keys, order, {out: value}, keep_chunk, stats)
 
 
 def with_running_sums(
@@ -172,6 +184,7 @@ def with_running_sums(
     order: Sequence[str],
     sums: Mapping[str, str],
     keep_chunk: str | None = None,
+    stats: DataFrame | None = None,
 ) -> DataFrame:
     """Several RANGE running sums in one pass: ``sums`` maps output column to value column.
 
@@ -180,7 +193,8 @@ def with_running_sums(
     the leading order value, so a later grouping by (keys, chunk, leading order column)
     needs no further shuffle or sort.
     """
-    stats = hot_key_stats(df, keys, order[0])
+    if stats is None:
+        stats = hot_key_stats(df, keys, order[0])
     if CHUNK in df.columns:
         # Chunks from a previous scan over the same keys and leading order column.
         tagged, hot_rows = df, _only_hot(df, stats, keys)

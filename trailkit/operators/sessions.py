@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailkit.functions.timefn import seconds_between
-from trailkit.operators.sequence import with_previous, with_running_sum
+from trailkit.operators.sequence import hot_key_stats, with_previous, with_running_sum
 
 DEFAULT_GAP_S = 300
 
@@ -20,12 +20,13 @@ def session_ids(fixes: DataFrame, gap_s: float = DEFAULT_GAP_S) -> DataFrame:
     rows = fixes.where(F.col("device_id").isNotNull() & F.col("datetime").isNotNull()).select(
         "device_id", "datetime")
     # Both scans are in time order, so the running sum reuses the lag scan's partitioning.
-    prev = with_previous(rows, ["device_id"], ["datetime"], ["datetime"], keep_chunk=True)
+    stats = hot_key_stats(rows, ["device_id"], ["datetime"])
+    prev = with_previous(rows, ["device_id"], ["datetime"], ["datetime"], keep_chunk=True, stats=stats)
     flagged = prev.withColumn(
         "_start",
         F.when(~F.col("has_prev") | (seconds_between("prev_datetime", "datetime") > F.lit(gap_s)), 1).otherwise(0),
     )
-    return with_running_sum(flagged, ["device_id"], ["datetime"], "_start", "session_no")
+    return with_running_sum(flagged, ["device_id"], ["datetime"], "_start", "session_no", stats=stats)
 
 
 def session_window_trips(fixes: DataFrame, gap_s: float = DEFAULT_GAP_S) -> DataFrame:
