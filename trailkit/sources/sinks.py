@@ -43,7 +43,8 @@ def replace_checked(df: DataFrame, name: str, keys, problems=("null_key", "dupli
 
     ``df`` is first written to a staging table, so it is computed once; the key check
     reads the staging table. On failure nothing is replaced and :class:`KeyCheckError`
-    names the first offending keys.
+    names the first offending keys. A new table takes the staging table's place by
+    rename; an existing one is overwritten from it.
     """
     spark = df.sparkSession
     staging = name + STAGING_SUFFIX
@@ -55,8 +56,11 @@ def replace_checked(df: DataFrame, name: str, keys, problems=("null_key", "dupli
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
         raise KeyCheckError(f"{name}: key check failed, table left unchanged: {sample}")
     if table_exists(spark, name):
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+        # Spark's own overwrite replaces the contents; the staging table was made by this run.
+        spark.table(staging).write.mode("overwrite").format("parquet").saveAsTable(name)
+        spark.sql(f"DROP TABLE {staging}")
+    else:
+        spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
     return spark.table(name)
 
 
