@@ -123,9 +123,14 @@ def apply_batch(spark: SparkSession, root: str, new_fixes: DataFrame, batch_id:
         placeholders = spark.range(buckets).where(F.col("id").isin(touched_buckets)).select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
             F.col("id").cast("int").alias("bucket"))
+        new_rows = fresh.select(*schema.fieldNames(), "bucket").unionByName(placeholders)
+        if kept.isEmpty():
+            # Every stored device of these buckets was recomputed: nothing to carry over,
+            # so the new rows go straight in (the write does not read the store).
+            _dynamic_overwrite(new_rows, f"{root}/{name}", "bucket")
+            continue
         staged_path = f"{root}/_staging/{name}/batch={batch_id}"
-        kept.unionByName(fresh.select(*schema.fieldNames(), "bucket")).unionByName(placeholders) \
-            .write.mode("overwrite").parquet(staged_path)
+        kept.unionByName(new_rows).write.mode("overwrite").parquet(staged_path)
         _dynamic_overwrite(spark.read.parquet(staged_path), f"{root}/{name}", "bucket")
 
 
