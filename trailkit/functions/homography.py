@@ -23,15 +23,23 @@ COLLINEAR_RTOL = 1e-9
 
 
 def _normaliser(pts: np.ndarray) -> np.ndarray:
-    """Similarity moving the centroid to 0 and the mean distance to sqrt(2)."""
+    """Similarity moving the centroid to 0 and the mean distance to sqrt(2).
+
+    The scale is rounded to a power of two, so scaling and unscaling are exact and the
+    centroid can be recovered exactly from the matrix.
+    """
     c = pts.mean(axis=0)
     d = np.sqrt(((pts - c) ** 2).sum(axis=1)).mean()
-    s = np.sqrt(2) / d if d > 0 else 1.0
+    s = 2.0 ** np.round(np.log2(np.sqrt(2) / d)) if d > 0 else 1.0
     return np.array([[s, 0, -s * c[0]], [0, s, -s * c[1]], [0, 0, 1.0]])
 
 
 def _apply(T: np.ndarray, pts: np.ndarray) -> np.ndarray:
-    return pts @ T[:2, :2].T + T[:2, 2]
+    """Apply a normaliser as (pts - centroid) * scale: subtracting first is exact for
+    nearby values, whereas scale * pts - scale * centroid cancels digits at map magnitudes."""
+    scale = T[0, 0]
+    centroid = -T[:2, 2] / scale
+    return (pts - centroid) * scale
 
 
 def _collinear(pts_n: np.ndarray) -> bool:
