@@ -133,7 +133,6 @@ def polyline_lengths(xs: pd.Series, ys: pd.Series, zs: pd.Series | None = None)
         if zs is not None:
             z, _ = _flatten(zs)
             seg = np.sqrt(seg * seg + (z[1:] - z[:-1]) ** 2)
-        starts = np.cumsum(lens) - lens
         # Segment i joins vertex i and i+1; it belongs to a row only if both are in it.
         owner = np.repeat(np.arange(n), lens)
         same = owner[:-1] == owner[1:]
@@ -144,7 +143,6 @@ def polyline_lengths(xs: pd.Series, ys: pd.Series, zs: pd.Series | None = None)
         badrows = np.bincount(owner[:-1], weights=bad.astype(np.float64), minlength=n) > 0
         out[has] = sums[has]
         out[badrows] = np.nan
-        del starts
     return _nan_to_null(out)
 
 
