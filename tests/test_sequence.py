@@ -69,3 +69,13 @@ def test_previous_matches_brute_force(spark, parts, group_rows):
     for v, p in zip(pdf.v, prev):
         want = (None if pd.isna(p) else int(p), not pd.isna(p))
         assert got[v] == want
+
+
+def test_second_scan_reuses_chunks(spark, group_rows):
+    rows = _rows(3)
+    df = spark.createDataFrame(rows, SCHEMA)
+    once = with_previous(df, ["k"], ["o", "v"], ["v"], keep_chunk=True)
+    twice = with_previous(once.withColumnRenamed("prev_v", "p1").drop("has_prev"), ["k"], ["o", "v"], ["v"])
+    plain = with_previous(df, ["k"], ["o", "v"], ["v"])
+    got = {r.v: r.prev_v for r in twice.collect()}
+    assert got == {r.v: r.prev_v for r in plain.collect()}
