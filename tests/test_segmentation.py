@@ -87,3 +87,13 @@ def test_labels_stored_apart_join_back(spark):
     back = attach_trip_ids(attach_groups(pts, labels), keys)
     cols = ["device_id", "indx", "group_id", "ident"]
     assert sorted(tuple(r) for r in back.select(*cols).collect()) == sorted(tuple(r) for r in seg.select(*cols).collect())
+
+
+def test_point_tables_under_other_column_names(spark):
+    from trailkit.sources.fixes import for_devices, read_points
+
+    # Invented table using other names for the standard point columns.
+    raw = _input(spark).withColumnsRenamed({"indx": "point_no", "device_id": "unit", "datetime": "ts"})
+    pts = read_points(raw, {"indx": "point_no", "device_id": "unit", "datetime": "ts"})
+    got = {r.indx: r.group_id for r in segment_trips(for_devices(pts, ["A", "B"])).collect()}
+    assert got == {1: 1, 2: 1, 3: 2, 4: 2, 5: 1, 6: 0, 7: 0, 8: 2}
