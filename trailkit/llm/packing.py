@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailkit.llm.common import stored
-from trailkit.llm.tokens import encoder
+from trailkit.llm.tokens import token_ids
 
 PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long, task int, task_rank long"
 #: How fast a length loses weight as it is placed.
@@ -37,19 +37,18 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: in
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task = encoder(tokenizer).encode, TaskContext.get().partitionId()
+        task = TaskContext.get().partitionId()
         ranks = np.zeros(capacity + 1, np.int64)
-        end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows, piece, start, length, crc, rank = [], [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                ids = encode(text.as_py() or "") + end
-                n = len(ids) // 4
+                ids = np.append(token_ids(tokenizer, text.as_py() or ""), np.uint32(end_id))
+                n = len(ids)
                 at, k = 0, 0
                 while at < n:
                     size = (n - 1) % capacity + 1 if k == 0 else capacity
                     rows.append(row), piece.append(k), start.append(at), length.append(size)
-                    crc.append(zlib.crc32(memoryview(ids)[4 * at : 4 * (at + size)]))
+                    crc.append(zlib.crc32(ids[at : at + size]))
                     rank.append(ranks[size])
                     ranks[size] += 1
                     at, k = at + size, k + 1

@@ -1,58 +1,39 @@
-"""Token ids of texts for byte-level BPE vocabularies, with each distinct word encoded once.
-
-A byte-level BPE tokenizer cuts a text into pre-tokens and encodes each on its own. A single
-space between two visible characters always starts a pre-token, so a text may be cut at such
-spaces and the ids of the parts joined. Words repeat, which makes a cache of parts much
-faster than encoding whole texts.
-"""
+"""Token ids of whole texts for byte-level BPE vocabularies stored as tokenizer JSON files."""
 
 from __future__ import annotations
 
-import os
+import json
+from functools import cache
 
 import numpy as np
 
-#: Parts kept per Python worker (about 150 bytes each). Later ones are encoded anew.
-CACHE_PARTS = 600_000
-
-_encoders: dict[str, WordEncoder] = {}
-
-
-class WordEncoder:
-    """Encodes texts with the tokenizer file at ``path`` (byte-level BPE, no normaliser)."""
-
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.parts: dict[str, bytes] = {}
-
-    def encode_whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        head, *rest = text.split(" ")
-        cached = self.parts
-        try:
-            return self.encode_whole(head) + b"".join(map(cached.__getitem__, rest)) if head and not head[-1].isspace() else self.encode_whole(text)
-        except KeyError:
-            pass
-        new = list({w for w in rest if w not in cached})
-        if any(not w or w[0].isspace() or w[-1].isspace() for w in new):
-            return self.encode_whole(text)  # blanks in a row: the cuts would not be safe
-        found = self.tokenizer.encode_batch([" " + w for w in new], add_special_tokens=False)
-        ids = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, found)}
-        if len(cached) + len(ids) <= CACHE_PARTS:
-            cached.update(ids)
-            ids = cached
-        return self.encode_whole(head) + b"".join([ids[w] if w in ids else cached[w] for w in rest])
-
-
-def encoder(path: str) -> WordEncoder:
-    """The worker's encoder for ``path``, kept between tasks."""
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
+#: The split rule of byte-level BPE: contractions, then letters, numbers or other signs with
+#: the space before them, then blanks.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_of_sign() -> dict[str, int]:
+    """Vocabulary files write visible Latin-1 bytes as themselves, the others as signs from 256 on."""
+    visible = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
+
+
+@cache
+def encoding(path: str):
+    """The encoding of the vocabulary at ``path``, kept by each Python worker.
+
+    Special tokens are not recognised: their strings in a text are ordinary text.
+    """
+    import tiktoken
+
+    with open(path, encoding="utf-8") as file:
+        found = json.load(file)
+    signs, special = byte_of_sign(), {t["id"] for t in found["added_tokens"]}
+    ranks = {bytes(signs[c] for c in token): rank for token, rank in found["model"]["vocab"].items() if rank not in special}
+    return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def token_ids(path: str, text: str) -> np.ndarray:
+    """The ids of ``text`` as little-endian unsigned 32-bit integers."""
+    return np.array(encoding(path).encode_ordinary(text), "<u4")
