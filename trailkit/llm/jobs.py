@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailkit.llm import decontamination, packing, simhash, suffix_dedup
+from trailkit.llm import decontamination, line_dedup, packing, quality_rules, sharding, simhash, suffix_dedup
 from trailkit.sources.tables import read_table
 
 
@@ -37,3 +37,20 @@ def repeated_substrings(spark: SparkSession, source_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which documents contain which benchmark items? (five-word shingles, 80 percent)"""
     return decontamination.find_items(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+
+
+def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without line runs (20 words or more) that came before?"""
+    found = line_dedup.drop_repeated_lines(read_table(spark, source_dir, "documents"), min_words=20)
+    return found.select("doc_id", "n_removed_lines", "text")
+
+
+def judged_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which documents pass the base rules and the rules learned from ``labels``?"""
+    found = quality_rules.judge(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which shard of at most 16 MB of text does each document belong to?"""
+    return sharding.assign_shards(read_table(spark, source_dir, "documents"), limit=16 << 20)

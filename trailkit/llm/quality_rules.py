@@ -27,27 +27,35 @@ REPEATED_WINDOW = 5
 Rule = list[tuple[str, str, float]]
 
 
+def bound(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once for each row."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def repeated_words(found: Column, window: int = REPEATED_WINDOW) -> Column:
-    """How many words lie in a run of ``window`` words that the text holds more than once."""
-    def runs(w: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(w) - window)
-        return F.transform(starts, lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(window))))
+    """How many words lie in a run of ``window`` words that the text holds more than once.
 
-    def covered(hashes: Column) -> Column:
-        placed = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    Every intermediate array is bound to a name: an expression used inside a lambda would be
+    computed again for each element.
+    """
+    def twice(placed: Column) -> Column:
         same = lambda a, b: F.coalesce(a["h"] == b["h"], F.lit(False))
-        twice = F.filter(placed, lambda x, k: same(F.get(placed, k - 1), x) | same(F.get(placed, k + 1), x))
-        starts = F.array_sort(F.transform(twice, lambda x: x["i"]))
+        return F.filter(placed, lambda x, k: same(F.get(placed, k - 1), x) | same(F.get(placed, k + 1), x))
+
+    def covered(starts: Column) -> Column:
         steps = F.transform(starts, lambda s, k: F.least(F.lit(window), F.coalesce(F.get(starts, k + 1) - s, F.lit(window))))
         return F.aggregate(steps, F.lit(0), lambda total, x: total + x)
 
-    return F.when(F.size(found) <= window, F.lit(0)).otherwise(
-        bound(runs(found), lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0)).otherwise(covered(h))))
+    def count(hashes: Column) -> Column:
+        placed = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        starts = bound(placed, lambda p: F.array_sort(F.transform(twice(p), lambda x: x["i"])))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(bound(starts, covered))
 
+    def hashes(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(words) - window)
+        return F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(window))))
 
-def bound(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once for each row."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+    return F.when(F.size(found) <= window, F.lit(0)).otherwise(bound(found, lambda w: bound(hashes(w), count)))
 
 
 def statistics(docs: DataFrame) -> DataFrame:
@@ -104,6 +112,8 @@ def candidates(rows: DataFrame, cuts: dict[str, list[float]], names: list[str])
     have = features()
     place = [F.struct(F.lit(k).alias("name"), sum((have[n] >= F.lit(c)).cast("int") for c in cuts[n]).alias("bin"))
              for k, n in enumerate(names) if cuts[n]]
+    if not place:
+        return []
     counts = (rows.select("bad", F.explode(F.array(*place)).alias("at")).groupBy("at.name", "at.bin")
               .agg(F.sum(F.col("bad").cast("int")), F.sum((~F.col("bad")).cast("int"))).collect())
     found = []
@@ -118,8 +128,8 @@ def candidates(rows: DataFrame, cuts: dict[str, list[float]], names: list[str])
 def learn(labelled: DataFrame) -> list[Rule]:
     """Learn rules for bad documents from ``statistics`` with a boolean column ``bad``.
 
-    Rows with a NULL label are ignored. Without any bad row, or if no rule is right often
-    enough, the list is empty and every document passes.
+    Rows with a NULL label are ignored. A rule that fails on the pruning rows is dropped with
+    the statistic that led to it. Without any bad row the list is empty and all documents pass.
     """
     names = list(features())
     rows = stored(labelled.where("bad is not null").withColumn("prune", F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0), "labelled-statistics")
@@ -153,7 +163,8 @@ def learn(labelled: DataFrame) -> list[Rule]:
         worth = [(hits[2 * k] - hits[2 * k + 1]) / max(hits[2 * k] + hits[2 * k + 1], 1) for k in range(len(rule))]
         keep = max(range(len(rule)), key=lambda k: (worth[k], -k))
         if hits[2 * keep] < LEAST_PRECISION * max(hits[2 * keep] + hits[2 * keep + 1], 1):
-            break
+            cuts[rule[0][0]] = []  # misleading here: go on with the other statistics
+            continue
         rules.append(rule[: keep + 1])
     return rules
 
