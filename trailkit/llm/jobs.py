@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailkit.llm import decontamination, line_dedup, packing, quality_rules, sharding, simhash, suffix_dedup
+from trailkit.llm import decontamination, html_extraction, line_dedup, packing, quality_rules, sample_pages, sharding, simhash, suffix_dedup
 from trailkit.sources.tables import read_table
 
 
@@ -47,10 +47,19 @@ def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def judged_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which documents pass the base rules and the rules learned from ``labels``?"""
-    found = quality_rules.judge(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    found = quality_rules.judge(docs, read_table(spark, source_dir, "labels"), keep_text=False)
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which shard of at most 16 MB of text does each document belong to?"""
     return sharding.assign_shards(read_table(spark, source_dir, "documents"), limit=16 << 20)
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is the article of each web page? The model learns from 400 sample pages first."""
+    model = html_extraction.train(sample_pages.labelled_pages(400))
+    pages = read_table(spark, source_dir, "pages")
+    return (pages.select("page_id", "url", html_extraction.main_text(F.col("html"), model).alias("text"))
+            .withColumn("n_chars", F.char_length("text").cast("long")))

@@ -179,14 +179,16 @@ def verdict(rules: list[Rule]) -> Column:
     return chain
 
 
-def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, keep_text: bool = True) -> DataFrame:
     """Add statistics, ``base_failed``, ``rule`` and ``kept`` to the rows of ``docs``.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 is bad). Texts of under 10 words, and those with over a
     fifth of their words in repeated runs, fail at once; the learned rules judge the others.
+    Without ``keep_text`` the result has no texts, which saves storing them.
     """
     base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    measured = stored(statistics(docs).withColumn("base_failed", base), "document-statistics")
+    measured = statistics(docs).withColumn("base_failed", base)
+    measured = stored(measured if keep_text else measured.drop("text"), "document-statistics")
     wanted = labels.where("quality is not null").groupBy("doc_id").agg((F.min("quality") == 0).alias("bad"))
     rules = learn(measured.drop("bad", "prune").where(~F.col("base_failed")).join(wanted, "doc_id"))
     return measured.withColumn("rule", verdict(rules)).withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
