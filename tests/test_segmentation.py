@@ -82,7 +82,7 @@ def test_labels_stored_apart_join_back(spark):
 
     pts = _input(spark)
     seg = segment_trips(pts)
-    labels = seg.select("device_id", "indx", "group_id")
+    labels = seg.select("device_id", "indx", "datetime", "group_id")
     keys = trip_keys(seg)
     back = attach_trip_ids(attach_groups(pts, labels), keys)
     cols = ["device_id", "indx", "group_id", "ident"]

@@ -121,8 +121,7 @@ def ortho_to_world(shapes: DataFrame, extents: DataFrame) -> DataFrame:
     def place(v: Column) -> Column:
         x = F.col("xmin") + (v["x"] + F.lit(0.5)) * sx
         y = F.col("ymax") - (v["y"] + F.lit(0.5)) * sy
-        return F.when(v.isNotNull() & v["x"].isNotNull() & v["y"].isNotNull(),
-                      F.struct(x.alias("x"), y.alias("y")))
+        return F.when(v.isNotNull(), F.struct(x.alias("x"), y.alias("y")))  # a NULL coordinate stays alone
 
     ring = F.when(F.col("xmin").isNotNull(), F.transform("ring", place))
     return joined.select("shape_id", CAM, ring.cast(schemas.RING).alias("ring"))

@@ -129,8 +129,16 @@ def trip_keys(segmented: DataFrame) -> DataFrame:
 
 
 def attach_groups(points: DataFrame, labels: DataFrame) -> DataFrame:
-    """Join separately stored ``(device_id, indx, group_id)`` labels back onto fixes."""
-    return points.join(labels.select(DEVICE, "indx", "group_id"), [DEVICE, "indx"], "inner")
+    """Join separately stored ``(device_id, indx, datetime, group_id)`` labels back onto fixes.
+
+    Equal labels count once, so repeated fixes stay as often as they occur. A NULL time
+    matches a NULL time; fixes without a device or an index have no label.
+    """
+    own = labels.select(F.col(DEVICE).alias("_device"), F.col("indx").alias("_indx"),
+                        F.col("datetime").alias("_time"), "group_id").distinct()
+    same = ((F.col(DEVICE) == F.col("_device")) & (F.col("indx") == F.col("_indx"))
+            & F.col("datetime").eqNullSafe(F.col("_time")))
+    return points.join(own, same, "inner").drop("_device", "_indx", "_time")
 
 
 def attach_trip_ids(points: DataFrame, keys: DataFrame) -> DataFrame:

@@ -89,15 +89,27 @@ def trip_start_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     return segmentation.flag_trip_starts(pts).where(F.col("indx").isNotNull()).select(*POINT, "flag")
 
 
-def segment_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+def segment_trips(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Label every fix with its trip and append the widened rows to the segmented table.
 
     Each run hashes its own salt into trip ids, so runs appended to one table never
-    share an id.
+    share an id. ``table`` names the table to append to; without it a new one is made.
     """
-    db = job_database(spark, "segment")
+    table = table or f"{job_database(spark, 'segment')}.segmented_fixes"
     labelled = _segmented(spark, source_dir, salt=uuid.uuid4().hex)
-    return sinks.append_table(labelled, f"{db}.segmented_fixes")
+    return sinks.append_table(labelled, table)
+
+
+def attach_trip_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store trip labels and trip ids apart from the fixes, then join both back to them."""
+    base = job_dir(spark, "labels")
+    segmented = _segmented(spark, source_dir)
+    segmented.select(*POINT, "group_id").distinct().write.parquet(f"{base}/labels")
+    segmentation.trip_keys(segmented).write.parquet(f"{base}/keys")
+    labels, keys = (spark.read.parquet(f"{base}/{name}") for name in ("labels", "keys"))
+    fixes = read_fixes(spark, source_dir)
+    found = segmentation.attach_trip_ids(segmentation.attach_groups(fixes, labels), keys)
+    return found.select(*fixes.columns, "group_id", "ident")
 
 
 def segment_trips_by_distance(spark: SparkSession, source_dir: str, max_jump_m: float = 300) -> DataFrame:

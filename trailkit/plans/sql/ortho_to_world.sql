@@ -16,7 +16,7 @@ WITH ext AS (
 )
 SELECT s.shape_id, s.camera_id,
        CASE WHEN g.camera_id IS NULL THEN NULL ELSE
-         list_transform(s.ring, lambda v: CASE WHEN v IS NULL OR v.x IS NULL OR v.y IS NULL THEN NULL ELSE
+         list_transform(s.ring, lambda v: CASE WHEN v IS NULL THEN NULL ELSE
            {'x': g.xmin + (v.x + 0.5e0) * ((g.xmax - g.xmin) / g.ortho_width),
             'y': g.ymax - (v.y + 0.5e0) * ((g.ymax - g.ymin) / g.ortho_height)} END)
        END AS ring

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from trailkit import schemas
 
@@ -84,14 +85,14 @@ def read_extents(cameras: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejected lists ``(camera_id, reason)`` for missing, unparsable, incomplete or
     inverted extents. Any layout, key order or line ending parses; other keys are ignored.
     """
-    parsed = cameras.select(
-        "camera_id", "ortho_width", "ortho_height", "extent_json",
-        F.from_json("extent_json", schemas.EXTENT, {"mode": "PERMISSIVE"}).alias("e"),
-    )
-    # Truncated text can still yield all four keys from a partial parse; demand a closed object.
+    # The parser stops after the first value, so the text is read as the only item of a list:
+    # anything after the object then breaks the list or adds to it.
+    items = F.from_json(F.concat(F.lit("["), "extent_json", F.lit("]")), ArrayType(schemas.EXTENT), {"mode": "PERMISSIVE"})
+    parsed = cameras.select("camera_id", "ortho_width", "ortho_height", "extent_json", items.alias("items")).withColumn(
+        "e", F.when(F.size("items") == 1, F.get("items", F.lit(0))))
     closed = F.regexp_replace("extent_json", r"^\s+|\s+$", "").rlike(r"^\{[\s\S]*\}$")
-    complete = (closed & F.col("e").isNotNull() & F.col("e.xmin").isNotNull() & F.col("e.ymin").isNotNull()
-                & F.col("e.xmax").isNotNull() & F.col("e.ymax").isNotNull())
+    finite = [F.abs(F.col(f"e.{side}")) < float("inf") for side in ("xmin", "ymin", "xmax", "ymax")]  # false for NaN
+    complete = F.coalesce(closed & finite[0] & finite[1] & finite[2] & finite[3], F.lit(False))
     ordered = (F.col("e.xmin") < F.col("e.xmax")) & (F.col("e.ymin") < F.col("e.ymax"))
     reason = (
         F.when(F.col("extent_json").isNull(), "missing")

@@ -12,9 +12,6 @@ from trailkit.functions.timefn import as_instant
 from trailkit.operators.quality import fix_problem
 from trailkit.plans import incremental
 
-# Copies of a row share every column, arrival time included, and fixes arrive in
-# arrival-time order; the dedupe state only has to remember this far back.
-DEDUPE_HORIZON = "1 hour"
 SESSION_GAP = "300 seconds"
 
 
@@ -47,43 +44,53 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
 
+def _store_new(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Store the distinct rows of a micro-batch that no earlier batch has stored.
+
+    Copies of a row share its arrival time, so only stored rows of the batch's own arrival
+    days are compared, however late the batch comes. Replaying a batch writes the same files.
+    """
+    spark, columns = batch.sparkSession, batch.columns
+    rows = batch.distinct().withColumn("recv_day", F.to_date("recv_time"))
+    days = [r[0] for r in rows.select("recv_day").distinct().collect()]
+    schema = rows.withColumn("batch", F.lit(0)).schema
+    rows.limit(0).withColumn("batch", F.lit(0)).write.mode("append").partitionBy("recv_day", "batch").parquet(path)
+    stored = spark.read.schema(schema).parquet(path).where(F.col("recv_day").isin(days) & (F.col("batch") < int(batch_id)))
+    stored = stored.select(*(F.col(c).alias(f"_{c}") for c in columns))
+    same = F.lit(True)
+    for c in columns:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    (rows.join(stored, same, "left_anti").withColumn("batch", F.lit(int(batch_id))).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("recv_day", "batch").parquet(path))
+
+
 def ingest_fixes(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
                  processing_time: str | None = None) -> StreamingQuery:
     """Check arriving fixes; store each distinct good row once and quarantine bad rows.
 
-    Good rows go to ``out_dir/fixes``, bad rows with a reason to ``out_dir/quarantine``,
-    both in one folder per micro-batch that a replay overwrites.
+    Good rows go to ``out_dir/fixes``, bad rows with a reason to ``out_dir/quarantine``, both in
+    one folder per arrival day and micro-batch. No row is too late to be stored.
     """
-    tagged = stream.withColumns({"reason": fix_problem(), "_arrived": as_instant("recv_time")})
-    deduped = (tagged.withWatermark("_arrived", DEDUPE_HORIZON)
-               .dropDuplicates([*schemas.FIX_COLUMNS, "reason", "_arrived"]).drop("_arrived"))
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Two outputs from one micro-batch: keep it so the stateful plan runs once.
-        batch.persist()
-        try:
-            _overwrite_batch(batch.where(F.col("reason").isNull()).select(*schemas.FIX_COLUMNS),
-                             f"{out_dir}/fixes", batch_id)
-            _overwrite_batch(batch.where(F.col("reason").isNotNull()), f"{out_dir}/quarantine", batch_id)
-        finally:
-            batch.unpersist()
+        tagged = batch.withColumn("reason", fix_problem())
+        _store_new(tagged.where(F.col("reason").isNull()).select(*schemas.FIX_COLUMNS), f"{out_dir}/fixes", batch_id)
+        _store_new(tagged.where(F.col("reason").isNotNull()), f"{out_dir}/quarantine", batch_id)
 
-    return _start(deduped.writeStream.foreachBatch(write), checkpoint, available_now, processing_time)
+    return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now, processing_time)
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """The stored good fixes of :func:`ingest_fixes`."""
-    return spark.read.parquet(f"{out_dir}/fixes").select(*schemas.FIX_COLUMNS)
+    return spark.read.schema(schemas.FIXES).parquet(f"{out_dir}/fixes")
 
 
 def dedupe_fixes(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
                  processing_time: str | None = None) -> StreamingQuery:
-    """Pass each distinct fix row downstream once (exactly-once Parquet file sink)."""
-    deduped = (stream.withColumn("_arrived", as_instant("recv_time"))
-               .withWatermark("_arrived", DEDUPE_HORIZON)
-               .dropDuplicates([*schemas.FIX_COLUMNS, "_arrived"]).drop("_arrived"))
-    writer = deduped.writeStream.format("parquet").option("path", out_dir).outputMode("append")
-    return _start(writer, checkpoint, available_now, processing_time)
+    """Store each distinct fix row once in ``out_dir``, however late its copies arrive."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _store_new(batch.select(*schemas.FIX_COLUMNS), out_dir, batch_id)
+
+    return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now, processing_time)
 
 
 def georeference_detections(stream: DataFrame, models: DataFrame, out_dir: str, checkpoint: str,
