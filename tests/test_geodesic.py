@@ -54,3 +54,12 @@ def test_polyline_lengths_with_z():
     assert abs(flat[0] - 60.772) < 1e-3 and abs(with_z[0] - 117.018) < 1e-3
     assert flat[1] == 0 and with_z[1] == 0
     assert pd.isna(flat[2]) and pd.isna(with_z[2])
+
+
+@pytest.mark.parametrize("start, end, metres", [
+    ((0, 0), (180, 0), 20003931.459), ((0, 0), (179.5, 0.5), 19936288.579), ((0, 0), (179.7, 0.5), 19944127.421),
+    ((10, 90), (50, -90), 20003931.459), ((-30, 40), (150, -40), 20003931.459)])
+def test_nearly_antipodal_points(start, end, metres):
+    """Published geodesic solutions; exact antipodes are joined over a pole."""
+    there, back = (float(vincenty_m(*[[float(c)] for c in (*p, *q)])[0]) for p, q in ((start, end), (end, start)))
+    assert there == pytest.approx(metres, abs=2e-3) and back == pytest.approx(metres, abs=2e-3)

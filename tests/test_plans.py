@@ -1,8 +1,19 @@
 """Physical plan shape: no single-task windows, checked broadcasts, pruned scans."""
 
+import pytest
+
+from trailkit.operators.sequence import ROWS_PER_GROUP_CONF
 from trailkit.plans import camera, gnss
 
 
+@pytest.fixture
+def split_devices(spark):
+    """Groups so small that the busiest devices are split."""
+    spark.conf.set(ROWS_PER_GROUP_CONF, "200")
+    yield
+    spark.conf.unset(ROWS_PER_GROUP_CONF)
+
+
 def _plan(df):
     df.collect()  # finalise the adaptive plan
     return df._jdf.queryExecution().executedPlan().toString()
@@ -13,19 +24,24 @@ def test_segmentation_never_uses_a_single_partition(spark, sf0001):
     assert "SinglePartition" not in plan
 
 
-def test_ordered_passes_split_devices_without_range_shuffles(spark, sf0001):
+def test_ordered_passes_split_devices_without_range_shuffles(spark, sf0001, split_devices):
     """Row windows are partitioned by device and chunk; no extra range shuffle is needed."""
     import re
 
     plan = _plan(gnss.segment_trips_by_distance(spark, sf0001))
     assert "rangepartitioning" not in plan
-    row_windows = re.findall(r"Window \[(?:row_number|lag|sum\(flag)[^\n]*", plan)
+    row_windows = re.findall(r"Window \[(?:row_number|sum\(flag)[^\n]*", plan)
     assert row_windows
     for line in row_windows:
         spec = line.split("windowspecdefinition(")[1]
         assert spec.startswith("device_id#") and ", _chunk#" in spec
 
 
+def test_devices_of_ordinary_size_need_no_joins(spark, sf0001):
+    plan = _plan(gnss.segment_trips_by_distance(spark, sf0001))
+    assert "Join" not in plan and "rangepartitioning" not in plan
+
+
 def test_trips_plan_has_no_single_partition(spark, sf0001):
     assert "SinglePartition" not in _plan(gnss.trip_speeds(spark, sf0001))
 
@@ -43,7 +59,7 @@ def test_point_extract_prunes_columns_and_pushes_filter(spark, sf0001):
     assert "recv_time" not in read_schema and "hdop" not in read_schema
 
 
-def test_sessions_shuffle_the_fixes_once(spark, sf0001):
+def test_sessions_shuffle_the_fixes_once(spark, sf0001, split_devices):
     """The running sum reuses the lag scan's (device, chunk) partitioning: no exchange between."""
     import re
 

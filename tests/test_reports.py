@@ -127,3 +127,12 @@ def test_daily_coverage_brute_force(spark, odd):
     m = got.join(exp).join(nopos.rename("np"))
     assert len(m) == len(exp) and (m.n_rows == m.n).all() and (m.n_hours == m.h).all()
     assert np.allclose(m.share_no_position, m.np)
+
+
+def test_heavy_hitters_with_many_rare_keys(spark):
+    from trailkit.operators.approx import heavy_hitters
+
+    ids = spark.range(200_000).selectExpr("CASE WHEN id % 10 = 0 THEN 'a' WHEN id % 16 = 1 THEN 'b' ELSE 'k' || id END AS k")
+    found = {r.k: r.est_rows for r in heavy_hitters(ids, "k").collect()}
+    assert set(found) == {"a", "b"}
+    assert abs(found["a"] - 20_000) <= 200 and abs(found["b"] - ids.where("k = 'b'").count()) <= 200

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import types as T
 
-from trailkit.operators.sequence import ROWS_PER_GROUP_CONF, with_previous, with_running_sum
+from trailkit.operators.sequence import CHUNK, ROWS_PER_GROUP_CONF, with_previous, with_running_sum
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("o", T.LongType()),
                        T.StructField("v", T.LongType())])
@@ -79,3 +79,17 @@ def test_second_scan_reuses_chunks(spark, group_rows):
     plain = with_previous(df, ["k"], ["o", "v"], ["v"])
     got = {r.v: r.prev_v for r in twice.collect()}
     assert got == {r.v: r.prev_v for r in plain.collect()}
+
+
+def test_chunks_hold_equal_counts(spark):
+    """Neither one far-off value nor values without an order make a chunk of most rows."""
+    far, missing = [("k", -10**9, 0)], [("k", None, i) for i in range(5000)]
+    crowded = [("k", i if i % 10 else 10**6 + i**2, i) for i in range(20000)]
+    spark.conf.set(ROWS_PER_GROUP_CONF, "500")
+    try:
+        df = spark.createDataFrame(far + missing + crowded, SCHEMA)
+        sizes = with_previous(df, ["k"], ["o", "v"], ["v"], keep_chunk=True).groupBy(CHUNK).count().collect()
+    finally:
+        spark.conf.unset(ROWS_PER_GROUP_CONF)
+    assert sum(r["count"] for r in sizes) == 25001
+    assert max(r["count"] for r in sizes) <= 1000

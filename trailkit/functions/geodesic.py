@@ -2,8 +2,8 @@
 
 The kernel is Vincenty's inverse formula (Survey Review, 1975), vectorised in NumPy and
 run inside Spark tasks through Arrow-batched pandas UDFs. It iterates each pair to a
-tolerance of 1e-12 rad; the rare nearly antipodal pairs that do not converge within the
-iteration cap fall back to the great-circle distance on a sphere of the mean radius.
+tolerance of 1e-12 rad. It fails for nearly antipodal pairs, whose shortest line is searched
+by the point where it is a quarter of the globe away from its start.
 Coincident points give 0. Any NULL or NaN coordinate gives NULL, never NaN.
 """
 
@@ -19,9 +19,10 @@ from pyspark.sql.types import DoubleType
 WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 WGS84_B = WGS84_A * (1 - WGS84_F)
-MEAN_RADIUS_M = 6371008.8
 _TOL = 1e-12
 _MAX_ITER = 200
+# Central angle (rad) from which a pair counts as nearly antipodal.
+_FAR = 3.1
 
 
 def vincenty_m(lon1, lat1, lon2, lat2) -> np.ndarray:
@@ -75,18 +76,39 @@ def vincenty_m(lon1, lat1, lon2, lat2) -> np.ndarray:
                            - B / 6 * cos_2sm * (-3 + 4 * sin_sigma ** 2) * (-3 + 4 * cos_2sm ** 2))
     )
     dist = b * A * (sigma - dsig)
-    if active.any():
-        dist[active] = _haversine(lon1[ok][active], lat1[ok][active], lon2[ok][active], lat2[ok][active])
-    dist[sin_sigma == 0] = 0.0
+    dist[(sin_sigma == 0) & (cos_sigma > 0)] = 0.0
+    far = active | (sigma > _FAR)
+    if far.any():
+        dist[far] = _antipodal_m(lon1[ok][far], lat1[ok][far], lon2[ok][far], lat2[ok][far])
     out[ok] = dist
     return out
 
 
-def _haversine(lon1, lat1, lon2, lat2):
-    p1, p2 = np.radians(lat1), np.radians(lat2)
-    dp, dl = p2 - p1, np.radians(lon2 - lon1)
-    h = np.sin(dp / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(dl / 2) ** 2
-    return 2 * MEAN_RADIUS_M * np.arcsin(np.sqrt(np.clip(h, 0, 1)))
+def _antipodal_m(lon1, lat1, lon2, lat2) -> np.ndarray:
+    """Distance of nearly antipodal points: the shortest way through any point halfway.
+
+    Every line between them crosses the circle 90 degrees from the first point, and both
+    halves of the way are short enough for Vincenty's formula. The best crossing is looked for
+    all around the circle, then ever closer to the best one so far.
+    """
+    x, y = np.radians(lon1)[:, None], np.radians(lat1)[:, None]
+
+    def way(angle):
+        north, east = np.cos(angle), np.sin(angle)
+        lat = np.degrees(np.arcsin(np.clip(north * np.cos(y), -1, 1)))
+        lon = np.degrees(x + np.arctan2(east, -north * np.sin(y)))
+        first, last = ([np.broadcast_to(c[:, None], lat.shape) for c in p] for p in ((lon1, lat1), (lon2, lat2)))
+        return vincenty_m(*first, lon, lat) + vincenty_m(lon, lat, *last)
+
+    step = np.pi / 36
+    angle = np.arange(72)[None, :] * step + np.zeros_like(x)
+    while True:
+        ways = way(angle)
+        best = ways.argmin(axis=1)[:, None]
+        if step < 1e-7:
+            return np.take_along_axis(ways, best, axis=1)[:, 0]
+        angle = np.take_along_axis(angle, best, axis=1) + np.linspace(-step, step, 9)
+        step /= 4
 
 
 def _nan_to_null(values: np.ndarray) -> pd.Series:

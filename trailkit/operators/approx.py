@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch is 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Items that the frequent-items sketch tracks; its error is about 3.5 / 16384 of the rows.
+TRACKED_ITEMS = 10_000
 PROBS = (0.5, 0.9, 0.99)
 
 
@@ -35,12 +37,14 @@ def approx_quantiles(df: DataFrame, col: str, out: str, probs: Sequence[float] =
 
 
 def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.02) -> DataFrame:
-    """Keys holding at least ``min_share`` of the rows, with their row counts.
+    """Keys holding at least ``min_share`` of the rows, with their estimated row counts.
 
-    Counts are exact grouped counts, pre-aggregated on the map side, so memory per task
-    stays bounded by the keys it sees; the threshold is applied against the total. The
-    default of 2% reports every key above 5% and none under 1%.
+    A frequent-items sketch of fixed size counts the keys, so memory does not grow with their
+    number. Counts are off by less than 0.1% of all rows; the default of 2% reports every key
+    above 5% and none under 1%. NULL keys count as rows but are not reported.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("est_rows"))
-    total = df.select(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("est_rows") >= total * F.lit(min_share)).select(key, "est_rows")
+    most = int(1 / min_share) + 1
+    found = df.agg(F.count(F.lit(1)).alias("_n"), F.expr(f"approx_top_k({key}, {most}, {TRACKED_ITEMS})").alias("_top"))
+    return (found.select("_n", F.explode("_top").alias("_t"))
+            .where(F.col("_t.item").isNotNull() & (F.col("_t.count") >= F.col("_n") * F.lit(min_share)))
+            .select(F.col("_t.item").alias(key), F.col("_t.count").alias("est_rows")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trailkit.functions.geodesic import geodesic_m
 from trailkit.functions.ids import trip_uuid
 from trailkit.functions.timefn import seconds_between
-from trailkit.operators.sequence import hot_key_stats, with_previous, with_running_sum
+from trailkit.operators.sequence import HotKeys, hot_key_stats, with_previous, with_running_sum
 
 DEVICE = "device_id"
 # Point-index order within a device, NULLs last; position breaks ties between re-sent rows.
@@ -59,7 +59,7 @@ def _start_flag(max_gap_s: float, jump: Column | None) -> Column:
 
 
 def flag_trip_starts(points: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S,
-                     max_jump_m: float | None = None, stats: DataFrame | None = None) -> DataFrame:
+                     max_jump_m: float | None = None, stats: HotKeys | None = None) -> DataFrame:
     """Add ``flag`` (int): 1 where a fix starts a new trip, else 0.
 
     A fix starts a trip if it is its device's first in index order, if its own or the
@@ -81,7 +81,7 @@ def flag_trip_starts(points: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S,
 TIME_CHUNK = "_time_chunk"
 
 
-def number_trips(flagged: DataFrame, keep_chunk: bool = False, stats: DataFrame | None = None) -> DataFrame:
+def number_trips(flagged: DataFrame, keep_chunk: bool = False, stats: HotKeys | None = None) -> DataFrame:
     """Add ``group_id`` (int): sum of the device's flags at or before each fix's time.
 
     The frame is RANGE in time order with NULL times last and equal to each other, so

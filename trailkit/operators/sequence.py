@@ -2,33 +2,55 @@
 
 A plain ``Window.partitionBy(device_id)`` sends every row of one device to one task; a
 logger holding a third of the table would then be sorted and scanned by a single core.
-These helpers split only the keys that need it and cost one full shuffle per scan:
-
-1. A partial aggregation finds *hot* keys, those with more than ``rowsPerGroup`` rows
-   (session conf ``trailkit.sequence.rowsPerGroup``, default one million), with the
-   range of the leading order column. It has at most ``rows / rowsPerGroup`` rows, which
-   bounds the broadcast that tags each row with its ``chunk``: 0 for ordinary keys, and
-   for a hot key the index of a fixed-width range of the leading order column
-   (ascending, NULLs in a last chunk of their own). Equal order values share a chunk.
-2. The window runs per (key, chunk): one hash exchange, every group bounded.
-3. For hot keys only, a small carry table (one row per key and chunk) supplies what each
-   chunk needs from the chunks before it: the last row for lags, the preceding total for
-   running sums. It is bounded like the tags and joined back by broadcast.
-
-Keys are compared NULL-safely, so a NULL key is one group.
+These helpers split only the keys that need it:
+
+1. One aggregation finds *hot* keys, those with more than ``rowsPerGroup`` rows (session
+   conf ``trailkit.sequence.rowsPerGroup``, default one million). Without any, the scan is
+   a plain window.
+2. For hot keys, quantiles of the leading order column estimate each row's rank, and the
+   rank divided into equal shares gives its ``chunk``. However the values are spread, a
+   chunk holds at most about twice ``rowsPerGroup`` rows (for keys of over 4096 times that
+   number, up to 1/4096 of the key more), plus ties: equal order values share a chunk.
+   Rows without a leading value come last and are split by the next order column.
+3. The window runs per (key, chunk). A small carry table (one row per hot key and chunk)
+   supplies what each chunk needs from the chunks before it: the last row for lags, the
+   preceding total for running sums.
+
+The hot keys and the carry table are broadcast only while their known size is small;
+beyond that they are joined by shuffle. Keys are compared NULL-safely, so a NULL key is
+one group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType, TimestampType
+from pyspark.sql.types import NumericType, TimestampNTZType, TimestampType
 
 CHUNK = "_chunk"
 ROWS_PER_GROUP_CONF = "trailkit.sequence.rowsPerGroup"
 DEFAULT_ROWS_PER_GROUP = 1_000_000
+# Most quantiles kept for a hot key, and the largest tables (bytes) sent to every task.
+MOST_QUANTILES = 4096
+BROADCAST_MAX_BYTES = 64 << 20
+CARRY_ROW_BYTES = 200
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """Keys to split: ``table`` has their chunk count ``_nch`` and quantiles ``_q_<lead>``.
+
+    Without a hot key there is no table.
+    """
+
+    table: DataFrame | None = None
+    leads: tuple[str, ...] = ()
+    quantiles: int = 0
+    small: bool = True  # the table can be broadcast
+    small_carry: bool = True  # a table with a row for each chunk can be broadcast
 
 
 def _sort_keys(order: Sequence[str]) -> list[Column]:
@@ -55,8 +77,9 @@ def _numeric(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("double")
 
 
-def _null_safe_join(big: DataFrame, small: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
-    """Left-join a bounded table by broadcast on ``keys`` (NULL-safe) and ``extra`` columns."""
+def _null_safe_join(big: DataFrame, small: DataFrame, keys: Sequence[str], extra: Sequence[str] = (),
+                    broadcast: bool = False) -> DataFrame:
+    """Left-join ``small`` on ``keys`` (NULL-safe) and ``extra`` columns."""
     renamed = small.select(*[F.col(k).alias(f"_s_{k}") for k in (*keys, *extra)],
                            *[c for c in small.columns if c not in (*keys, *extra)])
     cond = F.lit(True)
@@ -64,7 +87,13 @@ def _null_safe_join(big: DataFrame, small: DataFrame, keys: Sequence[str], extra
         cond = cond & F.col(k).eqNullSafe(F.col(f"_s_{k}"))
     for k in extra:
         cond = cond & (F.col(k) == F.col(f"_s_{k}"))
-    return big.join(F.broadcast(renamed), cond, "left").drop(*[f"_s_{k}" for k in (*keys, *extra)])
+    return big.join(F.broadcast(renamed) if broadcast else renamed, cond, "left").drop(*[f"_s_{k}" for k in (*keys, *extra)])
+
+
+def _leads(df: DataFrame, order: Sequence[str]) -> list[str]:
+    """The order columns that ranges are made of: the first, and the second if it is a number or time."""
+    kinds = (NumericType, TimestampNTZType, TimestampType)
+    return [order[0], *[c for c in order[1:2] if isinstance(df.schema[c].dataType, kinds)]]
 
 
 def rows_per_group(df: DataFrame) -> int:
@@ -72,50 +101,62 @@ def rows_per_group(df: DataFrame) -> int:
     return int(conf) if conf else DEFAULT_ROWS_PER_GROUP
 
 
-def hot_key_stats(df: DataFrame, keys: Sequence[str], leads: str | Sequence[str]) -> DataFrame:
-    """Keys with more than ``rowsPerGroup`` rows: chunk count and, per leading order column,
-    the origin and width of its ranges. One table can serve several scans of the same rows."""
+def hot_key_stats(df: DataFrame, keys: Sequence[str], leads: str | Sequence[str]) -> HotKeys:
+    """Find the keys with more than ``rowsPerGroup`` rows.
+
+    Runs at once. One result can serve several scans of the same rows, each led by one of
+    the order columns ``leads``.
+    """
     target = rows_per_group(df)
-    leads = [leads] if isinstance(leads, str) else list(leads)
-    n_chunks = F.ceil(F.col("_n") / F.lit(target)).cast("int")
-    aggs = [F.count(F.lit(1)).alias("_n")]
+    leads = (leads,) if isinstance(leads, str) else tuple(leads)
+    hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(target))
+           .select(*keys, F.ceil(F.col("_n") / F.lit(target)).cast("int").alias("_nch")).checkpoint())
+    n_hot, most, chunks = hot.agg(F.count(F.lit(1)), F.max("_nch"), F.sum("_nch")).first()
+    if not n_hot:
+        return HotKeys()
+    quantiles = min(1 << int(most).bit_length(), MOST_QUANTILES)
+    small = n_hot * quantiles * 8 * len(leads) <= BROADCAST_MAX_BYTES
+    ranks = [i / quantiles for i in range(quantiles + 1)]
+    found = _only_hot(df, HotKeys(hot, small=small), keys).groupBy(*keys).agg(*[
+        F.percentile_approx(_numeric(df, lead), ranks, 4 * MOST_QUANTILES).alias(f"_q_{lead}") for lead in leads])
+    table = _null_safe_join(hot, found, keys).checkpoint()
+    # rows without a leading value can take as many chunks again
+    return HotKeys(table, leads, quantiles, small, 2 * chunks * CARRY_ROW_BYTES <= BROADCAST_MAX_BYTES)
+
+
+def _tag(df: DataFrame, stats: HotKeys, keys: Sequence[str], order: Sequence[str], spread: bool = False) -> DataFrame:
+    """Add ``_chunk``: 0 for ordinary keys, else the row's share of its key's order.
+
+    With ``spread``, rows without a leading value are dealt out evenly, in no order.
+    """
+    leads = [c for c in order[:2] if c in stats.leads]
+    tagged = _null_safe_join(df, stats.table.select(*keys, "_nch", *[f"_q_{c}" for c in leads]), keys, broadcast=stats.small)
+    steps = F.array(*[F.lit(1 << b) for b in reversed(range(stats.quantiles.bit_length() - 1))])
     for lead in leads:
-        v = _numeric(df, lead)
-        aggs += [F.min(v).alias(f"_lo_{lead}"), F.max(v).alias(f"_hi_{lead}")]
-    return (
-        df.groupBy(*keys).agg(*aggs)
-        .where(F.col("_n") > F.lit(target))
-        .select(*keys, n_chunks.alias("_nch"), *[c for lead in leads for c in (
-            F.col(f"_lo_{lead}"), ((F.col(f"_hi_{lead}") - F.col(f"_lo_{lead}")) / n_chunks).alias(f"_w_{lead}"))])
-    )
-
-
-def _tag(df: DataFrame, stats: DataFrame, keys: Sequence[str], lead: str) -> DataFrame:
-    v = _numeric(df, lead)
-    tagged = _null_safe_join(df, stats.select(*keys, "_nch", f"_lo_{lead}", f"_w_{lead}"), keys)
-    lo, w = F.col(f"_lo_{lead}"), F.col(f"_w_{lead}")
-    chunk = (
-        F.when(F.col("_nch").isNull(), F.lit(0))
-        .when(v.isNull(), F.col("_nch"))
-        .when(w.isNull() | (w <= 0), F.lit(0))
-        .otherwise(F.least(F.floor((v - lo) / w).cast("int"), F.col("_nch") - 1))
-    )
-    return tagged.withColumn(CHUNK, chunk).drop("_nch", f"_lo_{lead}", f"_w_{lead}")
-
-
-def _only_hot(df: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
+        v, q, at = _numeric(df, lead), F.col(f"_q_{lead}"), F.col(f"_at_{lead}")
+        # binary search for the last quantile at or below the value, then its place up to the next
+        last = F.aggregate(steps, F.lit(0), lambda i, step: i + F.when(F.get(q, i + step) <= v, step).otherwise(0))
+        tagged = tagged.withColumn(f"_at_{lead}", F.when(q.isNotNull() & v.isNotNull(), last))
+        low, high = F.get(q, at), F.get(q, at + 1)
+        part = F.when(high > low, F.least(F.lit(1.0), F.greatest(F.lit(0.0), (v - low) / (high - low)))).otherwise(0.0)
+        share = F.floor((at + part) / F.lit(stats.quantiles) * F.col("_nch")).cast("int")
+        tagged = tagged.withColumn(f"_at_{lead}", F.when(at.isNotNull(), F.least(share, F.col("_nch") - 1)))
+    if spread:
+        rest = F.pmod(F.xxhash64(*df.columns), F.col("_nch")).cast("int")
+    else:
+        rest = F.coalesce(F.col(f"_at_{leads[1]}"), F.col("_nch")) if len(leads) > 1 else F.lit(0)
+    chunk = F.coalesce(F.col(f"_at_{leads[0]}"), F.col("_nch") + rest, F.lit(0))
+    return tagged.withColumn(CHUNK, chunk).drop("_nch", *[f"_{x}_{c}" for x in ("q", "at") for c in leads])
+
+
+def _only_hot(df: DataFrame, stats: HotKeys, keys: Sequence[str]) -> DataFrame:
     """Rows of hot keys. A semi-join on the keys, which the optimizer moves below earlier
     windows partitioned by the same keys, so only hot keys' rows are recomputed."""
-    hot = stats.select(*[F.col(k).alias(f"_h_{k}") for k in keys])
+    hot = stats.table.select(*[F.col(k).alias(f"_h_{k}") for k in keys])
     cond = F.lit(True)
     for k in keys:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_h_{k}"))
-    return df.join(F.broadcast(hot), cond, "left_semi")
-
-
-def with_chunks(df: DataFrame, keys: Sequence[str], lead: str) -> DataFrame:
-    """Tag rows with ``_chunk`` (see module doc)."""
-    return _tag(df, hot_key_stats(df, keys, [lead]), keys, lead)
+    return df.join(F.broadcast(hot) if stats.small else hot, cond, "left_semi")
 
 
 def with_previous(
@@ -126,7 +167,7 @@ def with_previous(
     prefix: str = "prev_",
     has_prev: str = "has_prev",
     keep_chunk: bool = False,
-    stats: DataFrame | None = None,
+    stats: HotKeys | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` = value of ``c`` on the previous row of the same key.
 
@@ -134,17 +175,22 @@ def with_previous(
     the order total where it matters. ``has_prev`` is False on each key's first row.
     ``keep_chunk`` keeps the ``_chunk`` column, so that a following running sum over the
     same keys and leading order column reuses this partitioning instead of shuffling again.
-    ``stats`` is a :func:`hot_key_stats` table covering ``order[0]``, to share one between
-    scans of the same rows.
+    ``stats`` is what :func:`hot_key_stats` found for ``order[0]``, to share it between scans
+    of the same rows.
     """
     if stats is None:
-        stats = hot_key_stats(df, keys, order[0])
+        stats = hot_key_stats(df, keys, _leads(df, order))
+    if stats.table is None:
+        w = Window.partitionBy(*keys).orderBy(*_sort_keys(order))
+        out = df.withColumn("_rn", F.row_number().over(w)).withColumns({prefix + c: F.lag(c).over(w) for c in cols})
+        out = out.withColumn(has_prev, F.col("_rn") > 1).drop("_rn", CHUNK)
+        return out.withColumn(CHUNK, F.lit(0)) if keep_chunk else out
     if CHUNK in df.columns:
         # Chunks from a previous scan over the same keys and leading order column.
         tagged, hot_rows = df, _only_hot(df, stats, keys)
     else:
-        tagged = _tag(df, stats, keys, order[0])
-        hot_rows = _tag(_only_hot(df, stats, keys), stats, keys, order[0])
+        tagged = _tag(df, stats, keys, order)
+        hot_rows = _tag(_only_hot(df, stats, keys), stats, keys, order)
     w = Window.partitionBy(*keys, CHUNK).orderBy(*_sort_keys(order))
     local = tagged.withColumn("_rn", F.row_number().over(w)).withColumns(
         {prefix + c: F.lag(c).over(w) for c in cols})
@@ -155,7 +201,7 @@ def with_previous(
         "_prev_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy(CHUNK))
     ).select(*keys, CHUNK, "_prev_last")
 
-    joined = _null_safe_join(local, carry, keys, [CHUNK])
+    joined = _null_safe_join(local, carry, keys, [CHUNK], stats.small_carry)
     first = F.col("_rn") == 1
     out = joined.withColumns({
         prefix + c: F.when(first, F.col("_prev_last")[f"_c_{c}"]).otherwise(F.col(prefix + c)) for c in cols
@@ -171,7 +217,7 @@ def with_running_sum(
     value: str,
     out: str,
     keep_chunk: str | None = None,
-    stats: DataFrame | None = None,
+    stats: HotKeys | None = None,
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over rows of the same key at or before this row.
 
@@ -188,7 +234,7 @@ def with_running_sums(
     order: Sequence[str],
     sums: Mapping[str, str],
     keep_chunk: str | None = None,
-    stats: DataFrame | None = None,
+    stats: HotKeys | None = None,
 ) -> DataFrame:
     """Several RANGE running sums in one pass: ``sums`` maps output column to value column.
 
@@ -198,26 +244,36 @@ def with_running_sums(
     needs no further shuffle or sort.
     """
     if stats is None:
-        stats = hot_key_stats(df, keys, order[0])
+        stats = hot_key_stats(df, keys, _leads(df, order))
+
+    def window(by: Sequence[str]):
+        return (Window.partitionBy(*by).orderBy(*_sort_keys(order))
+                .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+
+    if stats.table is None:
+        summed = df.withColumns({o: F.sum(v).over(window(keys)) for o, v in sums.items()}).drop(CHUNK)
+        return summed.withColumn(keep_chunk, F.lit(0)) if keep_chunk else summed
+    # Rows without a value in the only order column are peers: each gets the key's total.
+    peers = len(order) == 1
     if CHUNK in df.columns:
         # Chunks from a previous scan over the same keys and leading order column.
         tagged, hot_rows = df, _only_hot(df, stats, keys)
     else:
-        tagged = _tag(df, stats, keys, order[0])
-        hot_rows = _tag(_only_hot(df, stats, keys), stats, keys, order[0])
-    w = (
-        Window.partitionBy(*keys, CHUNK)
-        .orderBy(*_sort_keys(order))
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+        # A kept chunk must follow from the order value alone, so those rows stay together.
+        spread = peers and not keep_chunk
+        tagged = _tag(df, stats, keys, order, spread)
+        hot_rows = _tag(_only_hot(df, stats, keys), stats, keys, order, spread)
+    w = window([*keys, CHUNK])
     local = tagged.withColumns({o: F.sum(v).over(w) for o, v in sums.items()})
     totals = hot_rows.groupBy(*keys, CHUNK).agg(
-        *[F.sum(v).alias(f"_tot_{o}") for o, v in sums.items()])
+        F.max(F.col(order[0]).isNull()).alias("_last"), *[F.sum(v).alias(f"_tot_{o}") for o, v in sums.items()])
+    everything = Window.partitionBy(*keys)
     before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*keys, CHUNK, *[
-        F.coalesce(F.sum(f"_tot_{o}").over(before), F.lit(0)).alias(f"_off_{o}") for o in sums
+        F.when(F.lit(peers) & F.col("_last"), F.sum(f"_tot_{o}").over(everything) - F.coalesce(f"_tot_{o}", F.lit(0)))
+        .otherwise(F.coalesce(F.sum(f"_tot_{o}").over(before), F.lit(0))).alias(f"_off_{o}") for o in sums
     ])
-    joined = _null_safe_join(local, carry, keys, [CHUNK])
+    joined = _null_safe_join(local, carry, keys, [CHUNK], stats.small_carry)
     out = joined.withColumns({
         o: F.col(o) + F.coalesce(F.col(f"_off_{o}"), F.lit(0)) for o in sums
     }).drop(*[f"_off_{o}" for o in sums])

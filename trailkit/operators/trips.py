@@ -302,13 +302,14 @@ def longest_trips(trips: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` longest trips, ranked by length descending, then device and group.
 
     ``orderBy().limit()`` plans as a distributed top-k (each task keeps its best ``n``),
-    so only ``n`` rows per task are ever sorted together.
+    so only ``n`` rows per task are ever sorted together. Trips without a length sort last and
+    are dropped after the limit, so that the length is computed once.
     """
     top = (
-        trips.where(F.col("length").isNotNull())
-        .select(*KEY, "trip_id", "length")
-        .orderBy(F.col("length").desc(), F.col(DEVICE).asc(), F.col("group_id").asc())
+        trips.select(*KEY, "trip_id", "length")
+        .orderBy(F.col("length").desc_nulls_last(), F.col(DEVICE).asc(), F.col("group_id").asc())
         .limit(n)
+        .where(F.col("length").isNotNull())
     )
     w = Window.orderBy(F.col("length").desc(), F.col(DEVICE).asc(), F.col("group_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *KEY, "trip_id", "length")

@@ -258,7 +258,7 @@ def approx_gap_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_trip_length_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of trip length."""
-    lengths = _trips(spark, source_dir).where(F.col("length").isNotNull()).select("length")
+    lengths = _trips(spark, source_dir).select("length")  # the estimate skips NULLs
     return approx.approx_quantiles(lengths, "length", "length_m")
 
 
