@@ -31,6 +31,16 @@ def test_removed_bytes_match_brute_force(spark, monkeypatch, length, limit):
     assert found == dict(enumerate(plain_spans(texts, length)))
 
 
+@pytest.mark.parametrize("length", [64, 400])
+def test_periodic_texts_that_stand_alone(spark, length):
+    """Each text repeats only within itself, in fewer starts than a run may have."""
+    texts = ["x" * (length + 300), "y" * (length + 1), "z" * length, "a line\n" * (length // 7 + 20), "begin " + "-=" * (length // 2 + 9) + " end"]
+    rows = suffix_dedup.remove_repeats(documents(spark, texts), length).collect()
+    found = {r.doc_id: (r.n_bytes, [(s.start, s.end) for s in r.spans], bytes(r.kept)) for r in rows}
+    assert found == dict(enumerate(plain_spans(texts, length)))
+    assert [len(found[i][2]) for i in range(3)] == [0, 0, length]
+
+
 def test_texts_longer_than_a_block(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "BLOCK", 1000)
     texts = corpus(8)

@@ -9,8 +9,8 @@ more than a bucket:
    a sampled position at the same place within them. The sampled hash names the bucket.
 2. The run of suffixes that share a sampled position is ranked as a whole by its content. Runs
    of equal rank repeat in full, however long the tie, without a look at their bytes.
-3. Only runs whose bucket holds different ranks are read again, and their suffixes are sorted
-   to ``length`` bytes within the bucket.
+3. Only runs whose bucket holds different ranks, or that repeat within themselves as periodic
+   texts do, are read again, and their suffixes are sorted to ``length`` bytes within the bucket.
 """
 
 from __future__ import annotations
@@ -34,10 +34,23 @@ BUCKET_LIMIT = 20_000
 KEY = ["key_a", "key_b"]
 
 
+def repeat_within(hashes: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Whether each run of ``count`` starts from ``start`` holds two equal ``hashes``."""
+    found = np.zeros(len(start), bool)
+    ranked = np.sort(hashes)
+    if (ranked[1:] == ranked[:-1]).any():  # rare, and much faster to rule out than to locate
+        owner = np.repeat(np.arange(len(start)), count)
+        order = np.lexsort((owner, hashes))
+        same = (hashes[order[1:]] == hashes[order[:-1]]) & (owner[order[1:]] == owner[order[:-1]])
+        found[owner[order[1:][same]]] = True
+    return found
+
+
 def sampled_runs(data: np.ndarray, length: int) -> list[np.ndarray]:
     """Runs of starts of ``length``-byte strings that share a sampled position.
 
-    Returns the runs' first starts, numbers of starts, sampled hashes and content hashes.
+    Returns the runs' first starts, numbers of starts, sampled hashes and content hashes, and
+    whether a string occurs twice within the run.
     """
     found = []
     for at in range(0, max(len(data) - length + 1, 0), BLOCK):
@@ -55,7 +68,8 @@ def sampled_runs(data: np.ndarray, length: int) -> list[np.ndarray]:
         start = np.repeat(cuts, parts) + step
         count = np.minimum(np.repeat(size, parts) - step, MOST_STARTS)
         content = mix(block.at(start, start + count + length - 1) + count.astype(np.uint64))
-        found.append((start + at, count, least[start].view(np.int64), content.view(np.int64)))
+        found.append((start + at, count, least[start].view(np.int64), content.view(np.int64),
+                      repeat_within(block.every(length), start, count)))
     return [np.concatenate(x) for x in zip(*found)]
 
 
@@ -74,10 +88,10 @@ def find_runs(docs: DataFrame, length: int) -> DataFrame:
                 take = pa.array(np.concatenate(rows))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(take), batch.column(1).take(take), *(pa.array(np.concatenate(x)) for x in zip(*found))],
-                    names=[*KEY, "start", "starts", "bucket", "content"])
+                    names=[*KEY, "start", "starts", "bucket", "content", "periodic"])
 
     return docs.select(*KEY, F.col("text").cast("binary")).mapInArrow(
-        run, "key_a long, key_b int, start long, starts long, bucket long, content long")
+        run, "key_a long, key_b int, start long, starts long, bucket long, content long, periodic boolean")
 
 
 def read_runs(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
@@ -163,9 +177,10 @@ def sort_buckets(runs: DataFrame, length: int) -> DataFrame:
 def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     """Stretches of starts (``start``, ``starts``) whose ``length`` bytes occur elsewhere too."""
     runs = stored(find_runs(docs, length), "suffix-runs")
-    buckets = (runs.groupBy("bucket").agg(F.count("*").alias("n"), F.min("content").alias("least"), F.max("content").alias("most"))
-               .where("n > 1").select("bucket", (F.col("least") != F.col("most")).alias("mixed")))
-    shared = stored(runs.join(buckets, "bucket"), "shared-runs")
+    buckets = (runs.groupBy("bucket").agg(F.count("*").alias("n"), F.min("content").alias("least"), F.max("content").alias("most"),
+                                          F.max("periodic").alias("periodic"))
+               .where("n > 1 or periodic").select("bucket", F.expr("n = 1 or least <> most").alias("mixed")))
+    shared = stored(runs.drop("periodic").join(buckets, "bucket"), "shared-runs")
     mixed = shared.where("mixed")
     one = F.min(F.struct(*KEY, "start", "starts")).alias("one")
     ranks = stored(mixed.groupBy("bucket", "content").agg(F.count("*").alias("copies"), one)
