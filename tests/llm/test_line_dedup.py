@@ -51,3 +51,14 @@ def test_odd_keys(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted((r.text is None, r.text or "") for r in line_dedup.drop_repeated_lines(docs, 10).collect())[-1] == (True, "")
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_repeated_rows_count_as_one_document(spark):
+    """Rows that are stored twice match other documents, and keep their lines, as one copy would."""
+    rng = random.Random(5)
+    shared = "\n".join(prose(rng, 7) for _ in range(6))
+    texts = [prose(rng, 9) + "\n" + shared, shared + "\n" + prose(rng, 8), prose(rng, 5) + "\n" + shared + "\n\n" + shared]
+    times = [2, 1, 3]
+    rows = [(i, text) for i, text in enumerate(texts) for _ in range(times[i])]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), 20).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == [(i, text) for i, text in enumerate(plain_dedup(texts, 20)) for _ in range(times[i])]

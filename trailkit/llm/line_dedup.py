@@ -46,7 +46,9 @@ def shortest_runs(docs: DataFrame, min_words: int) -> DataFrame:
     ``run`` identifies the run's content; ``line`` to ``last`` is where it stands.
     """
     order = Window.partitionBy(*DOC).orderBy("line")
-    rows = lines(docs).withColumn("end", F.sum("words").over(order)).withColumn("begin", F.col("end") - F.col("words"))
+    # rows equal in doc_id and text bring each line several times, side by side in this order
+    single = lines(docs).withColumn("before", F.lag("line").over(order)).where("before is null or before <> line").drop("before")
+    rows = single.withColumn("end", F.sum("words").over(order)).withColumn("begin", F.col("end") - F.col("words"))
     levels = min_words.bit_length()
     for k in range(1, levels):
         rows = rows.withColumn(f"rank{k}", F.xxhash64(f"rank{k - 1}", F.lead(f"rank{k - 1}", 1 << k - 1).over(order)))
