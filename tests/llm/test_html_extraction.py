@@ -16,6 +16,15 @@ def test_blocks_of_odd_markup():
     assert len(texts("<div>" * 5000 + "deep" + "<p>x" * 3000)) == 3001
 
 
+def test_heads_end_where_the_content_begins():
+    head = "<html><head><title>T</title><meta charset=utf-8><script>if (a<b) x = '<p>no</p>'</script><style>p{}</style>"
+    for rest in ("<body><article><p>one</article>", "<article><p>one</article>", "</head><body><p>one", "</head><p>one", "one"):
+        assert texts(head + rest) == ["one"]
+    assert [tag for tag, _ in html.blocks(head + "<body><p>one")[0][0]] == ["page", "html", "body", "p"]
+    assert texts("<head><title>T</head><body><p>one") == texts("<head><script>open</head><body><p>one") == ["one"]
+    assert texts("<head>" * 50_000 + "<header>one</header>") == ["one"]
+
+
 def test_pages_of_unseen_layouts_are_labelled_well():
     model = html.train(labelled_pages(300, seed=1))
     held_out = labelled_pages(200, seed=2)

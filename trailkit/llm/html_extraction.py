@@ -20,11 +20,16 @@ from pyspark.sql import functions as F
 #: Elements that stay within a line of text. All others start and end blocks.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
              "span strike strong sub sup time tt u var wbr".split())
-#: Elements without content, and those that end when another of their kind begins.
-VOID = set("area base col embed hr input link meta param source track".split())
+#: Elements without content, and those that end when another of their kind begins. A head left
+#: open ends where the content begins, so its tag opens nothing.
+VOID = set("area base col embed head hr input link meta param source track".split())
 SIBLINGS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
+#: A closed head is skipped as a whole if all tags in it belong there; otherwise its elements are, one by one.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|object|head)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)"
+    r"|<head\b(?:[^<]++|<(?:[!?]|/(?!head\b)|(?:base|link|meta|noframes|noscript|object|script|style|template|title)\b))*+</head\s*>"
+    r"|<title\b.*?(?:</title\s*>|(?=</head\b|<body\b)|\Z)"
+    r"|<(script|style|template|noscript|noframes|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*'|["'])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.I | re.S)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
