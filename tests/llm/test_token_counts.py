@@ -52,3 +52,16 @@ def test_odd_edits_and_empty_table(spark):
     out = token_counts.apply_edits(token_counts.with_counts(spark.createDataFrame(rows, kind), tokenizer_path()), tokenizer_path())
     assert sorted((r.text or "") for r in out.collect()) == ["", " b!", "new"]
     assert token_counts.with_counts(spark.createDataFrame([], SCHEMA), tokenizer_path()).count() == 0
+
+
+def test_strings_of_added_tokens():
+    """Made-up texts that hold the vocabulary's end mark, whole, broken and repeated."""
+    tokenizer, mark = Tokenizer.from_file(tokenizer_path()), "<|endoftext|>"
+    for text in [mark, f"one  {mark}  two{mark}{mark}\n", f"<|{mark}|>", "<|endoftext |>", f"it{mark}'s " * 300]:
+        assert token_ids(tokenizer_path(), text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    count = lambda part: len(token_ids(tokenizer_path(), part))
+    text = "some plain words " * 200 + "<|endof|>" + " and more words" * 200
+    tree = token_counts.Tree.of(token_counts.segments(text), count)
+    at = text.index("|>")
+    text, _ = tree.edit(text, at, at, "text", count)
+    assert mark in text and tree.tokens[1] == plain_count(tokenizer, text)

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailkit.llm.tokens import encoding
+from trailkit.llm.tokens import encode
 
 #: Characters in a segment, about; a segment ends at the next safe cut.
 SEGMENT = 512
@@ -104,8 +104,7 @@ def count_tokens(text: Column, tokenizer: str) -> Column:
 
     @F.pandas_udf(TREE)
     def build(texts: pd.Series) -> pd.DataFrame:
-        encode = encoding(tokenizer).encode_ordinary
-        trees = [Tree.of(segments(text or ""), lambda part: len(encode(part))) for text in texts]
+        trees = [Tree.of(segments(text or ""), lambda part: len(encode(tokenizer, part))) for text in texts]
         return pd.DataFrame({"chars": [t.chars for t in trees], "tokens": [t.tokens for t in trees]})
 
     return build(text)
@@ -131,14 +130,13 @@ def apply_edits(counted: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.pandas_udf(f"text string, tree {TREE}, encoded long")
     def update(texts: pd.Series, trees: pd.DataFrame, edits: pd.Series) -> pd.DataFrame:
-        encode = encoding(tokenizer).encode_ordinary
         out = []
         for text, chars, tokens, changes in zip(texts, trees["chars"], trees["tokens"], edits):
             tree, encoded = Tree(list(map(int, chars)), list(map(int, tokens))), 0
             for change in changes if changes is not None else ():
                 if change is not None and change["start"] is not None and change["end"] is not None:
                     text, n = tree.edit(text or "", int(change["start"]), int(change["end"]), change["text"] or "",
-                                        lambda part: len(encode(part)))
+                                        lambda part: len(encode(tokenizer, part)))
                     encoded += n
             out.append((text, {"chars": tree.chars, "tokens": tree.tokens}, encoded))
         return pd.DataFrame(out, columns=["text", "tree", "encoded"])

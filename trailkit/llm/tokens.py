@@ -21,19 +21,24 @@ def byte_of_sign() -> dict[str, int]:
 
 @cache
 def encoding(path: str):
-    """The encoding of the vocabulary at ``path``, kept by each Python worker.
-
-    Special tokens are not recognised: their strings in a text are ordinary text.
-    """
+    """The encoding of the vocabulary at ``path``, kept by each Python worker."""
     import tiktoken
 
     with open(path, encoding="utf-8") as file:
         found = json.load(file)
-    signs, special = byte_of_sign(), {t["id"] for t in found["added_tokens"]}
-    ranks = {bytes(signs[c] for c in token): rank for token, rank in found["model"]["vocab"].items() if rank not in special}
-    return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    signs, added = byte_of_sign(), {t["content"]: t["id"] for t in found["added_tokens"]}
+    ranks = {bytes(signs[c] for c in token): rank for token, rank in found["model"]["vocab"].items() if rank not in added.values()}
+    return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
+
+
+def encode(path: str, text: str) -> list[int]:
+    """The ids of ``text``. The strings of added tokens, such as an end mark, get those tokens' ids."""
+    known = encoding(path)
+    if any(token in text for token in known.special_tokens_set):
+        return known.encode(text, allowed_special="all")
+    return known.encode_ordinary(text)
 
 
 def token_ids(path: str, text: str) -> np.ndarray:
     """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-    return np.array(encoding(path).encode_ordinary(text), "<u4")
+    return np.array(encode(path, text), "<u4")
