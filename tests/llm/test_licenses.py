@@ -21,3 +21,17 @@ def test_every_wording_finds_itself_and_empty_table(spark):
     found = licenses.scan_licenses(files, licenses.notices(spark)).collect()
     assert all(r.path.split("/")[1] == r.license for r in found)
     assert licenses.scan_licenses(files.limit(0), licenses.notices(spark)).count() == 0
+
+
+def test_headers_whole_licences_and_notices_in_long_lines(spark):
+    """Made-up files around real licence wordings."""
+    header = licenses.GNU_HEADER.format("This program", "General Public", "{}").replace(" it under", "\n# it under").replace(" published by", "\n# published by")
+    texts = {r.license: r.notice for r in licenses.license_texts(spark).collect()}
+    prose = "we wrote this small tool for our own use and it is now {} so that others can build on it too"
+    rows = [("GPL-3.0", "a.py", "# Copyright\n# " + header.format(3) + "\n\nimport os"), ("GPL-2.0", "b.py", "# " + header.format(2)),
+            ("MIT", "c.md", prose.format("released under the MIT License")), ("CC-BY-SA-4.0", "d.md", "Licensed under CC BY-SA 4.0"),
+            (None, "e.md", prose.format("released under the terms that our office gives on request, not a license"))]
+    rows += [(name, f"{name}/LICENSE", text.split("END OF TERMS AND CONDITIONS")[0]) for name, text in texts.items()]
+    files = spark.createDataFrame([(path, text) for _, path, text in rows], "path string, text string")
+    found = {r.path: r.license for r in licenses.scan_licenses(files, licenses.notices(spark)).collect()}
+    assert found == {path: name for name, path, _ in rows}

@@ -1,12 +1,15 @@
 """Find the licence of each file from notices in it, licence files, and the folders above.
 
 Notices and templates become sparse TF-IDF vectors over their words; a notice takes the template
-with the highest cosine. Only files whose licence is not their own look upwards: each inherits
+with the highest cosine. A notice is a line, or as many words as a template has, over line ends and
+inside long lines; whole licence files are compared with whole licences. Only files whose licence is not their own look upwards: each inherits
 the licence of the licence file in the nearest folder above, found by joining on folder paths.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +34,36 @@ NOTICES = [
     ("MIT", "SPDX-License-Identifier: MIT"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 ]
+#: Names that stand in a notice after 'released under' and the like.
+NAMES = [
+    ("AGPL-3.0", "the GNU Affero General Public License, version 3"), ("Apache-2.0", "the Apache License 2.0"), ("BSD-2-Clause", "the BSD 2-Clause License"),
+    ("BSD-3-Clause", "the BSD 3-Clause License"), ("CC-BY-4.0", "CC BY 4.0"), ("CC-BY-NC-4.0", "CC BY-NC 4.0"), ("CC-BY-NC-ND-4.0", "CC BY-NC-ND 4.0"),
+    ("CC-BY-NC-SA-4.0", "CC BY-NC-SA 4.0"), ("CC-BY-ND-4.0", "CC BY-ND 4.0"), ("CC-BY-SA-4.0", "CC BY-SA 4.0"),
+    ("CC-BY-SA-4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"), ("GPL-2.0", "the GNU General Public License, version 2"),
+    ("GPL-3.0", "the GNU General Public License, version 3"), ("LGPL-2.1", "the GNU Lesser General Public License, version 2.1"),
+    ("LGPL-3.0", "the GNU Lesser General Public License, version 3"), ("MIT", "the MIT License"), ("MPL-2.0", "the Mozilla Public License 2.0"),
+]
+#: The file header of the GNU licences.
+GNU_HEADER = ("{} is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as published by "
+              "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+GNU = [("AGPL-3.0", "Affero General Public", "3"), ("GPL-2.0", "General Public", "2"), ("GPL-3.0", "General Public", "3"),
+       ("LGPL-2.1", "Lesser General Public", "2.1"), ("LGPL-3.0", "Lesser General Public", "3")]
+#: Least cosine of a licence file and a whole licence; different licences of one family are below it.
+WHOLE = 0.97
+HINT = r"(?i)licen[cs]e|permi(t|ssion)|redistribut|spdx"
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)[^/]*$"
 
 
 def notices(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(NOTICES, "license string, notice string")
+    named = [(name, f"{verb} under {words}") for name, words in NAMES for verb in ("Licensed", "Released", "Distributed")]
+    headers = [(name, GNU_HEADER.format("This program", words, version)) for name, words, version in GNU]
+    return spark.createDataFrame(NOTICES + named + headers, "license string, notice string")
+
+
+def license_texts(spark: SparkSession) -> DataFrame:
+    """Whole licences, as they stand in licence files."""
+    files = sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
+    return spark.createDataFrame([(f.stem, f.read_text("utf-8")) for f in files], "license string, notice string")
 
 
 def terms(text: Column) -> Column:
@@ -43,8 +71,37 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"([a-z0-9]+(?:[.-][a-z0-9]+)*)"), F.lit(1))
 
 
+def passages(words: Column, templates: DataFrame) -> Column:
+    """Parts of a text, given as ``terms``, that may be one of ``templates``, as many words long as that template.
+
+    Each is laid so that a word such as 'license' stands where the template has it, and holds at least
+    half of the template's words. Line ends and comment signs do not count.
+    """
+    known = F.posexplode(terms(F.col("notice"))).alias("before", "word")
+    rows = (templates.select(terms(F.col("notice")).alias("words"), known).where(F.col("word").rlike(HINT)).distinct().collect())
+    places: dict[str, list[Column]] = {}
+    for row in rows:
+        place = F.struct(F.lit(row.before).alias("before"), F.array(*map(F.lit, row.words)).alias("words"))
+        places.setdefault(row.word, []).append(place)
+    if not places:
+        return F.array().cast("array<string>")
+
+    def around(word: str, all_places: list[Column]) -> Column:
+        hits = F.filter(F.transform(words, lambda w, i: F.when(w == word, i)), lambda i: i.isNotNull())
+
+        def laid(i: Column, place: Column) -> Column:
+            start = F.greatest(i - place["before"], F.lit(0))
+            part = F.slice(words, start + 1, i - place["before"] + F.size(place["words"]) - start)
+            alike = 2 * F.size(F.array_intersect(part, place["words"])) >= F.size(F.array_distinct(place["words"]))
+            return F.when(alike, F.array_join(part, " "))
+
+        return F.flatten(F.transform(hits, lambda i: F.transform(F.array(*all_places), lambda place: laid(i, place))))
+
+    return F.array_compact(F.array_distinct(F.concat(*(around(w, p) for w, p in places.items()))))
+
+
 def best_license(found: DataFrame, templates: DataFrame, least: float) -> DataFrame:
-    """The template nearest to each distinct ``notice``, where the cosine reaches ``least``.
+    """The template nearest to each distinct ``notice``, by its hash ``id``, where the cosine reaches ``least``.
 
     Words that no template has count with the weight of a word of one template. Equal cosines go
     to the first licence by name.
@@ -59,33 +116,38 @@ def best_license(found: DataFrame, templates: DataFrame, least: float) -> DataFr
         return (table.select(*keys, F.explode(terms(F.col("notice"))).alias("term")).groupBy(*keys, "term").agg(F.count("*").alias("n"))
                 .join(weights, "term", "left").withColumn("weight", F.col("n") * F.coalesce("idf", rarest)).drop("idf", "n"))
 
-    own = entries(found.select("notice").distinct(), ["notice"])
+    own = entries(found.select("notice").distinct().select(F.xxhash64("notice").alias("id"), "notice"), ["id"])
     other = entries(names, ["license", "notice"]).toDF("term", "license", "template", "template_weight")
     norm = F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm")
     far = F.sqrt(F.sum(F.col("template_weight") * F.col("template_weight"))).alias("template_norm")
-    dots = own.join(other, "term").groupBy("notice", "license", "template").agg(F.sum(F.col("weight") * F.col("template_weight")).alias("dot"))
-    scored = (dots.join(own.groupBy("notice").agg(norm), "notice").join(other.groupBy("license", "template").agg(far), ["license", "template"])
+    dots = own.join(other, "term").groupBy("id", "license", "template").agg(F.sum(F.col("weight") * F.col("template_weight")).alias("dot"))
+    scored = (dots.join(own.groupBy("id").agg(norm), "id").join(other.groupBy("license", "template").agg(far), ["license", "template"])
               .withColumn("cosine", F.round(F.col("dot") / F.col("norm") / F.col("template_norm"), 9)).where(F.col("cosine") >= least))
     best = F.min(F.struct((-F.col("cosine")).alias("order"), "license")).alias("best")
-    return scored.groupBy("notice").agg(best).select("notice", "best.license", (-F.col("best.order")).alias("cosine"))
+    return scored.groupBy("id").agg(best).select("id", "best.license", (-F.col("best.order")).alias("cosine"))
 
 
 def scan_licenses(files: DataFrame, templates: DataFrame, least: float = 0.6) -> DataFrame:
     """The licence of each row of ``files`` (``path``, ``text``), if one can be told.
 
-    Every line of a text that names a licence, copyright terms or a permission is a notice. Returns
+    Every line of a text that names a licence, copyright terms or a permission is a notice, and so is
+    every passage that may be a template. A licence file that holds a whole licence has that one,
+    whatever else it names. Returns
     ``path``, ``license``, ``cosine`` and ``source``: 'notice' for a file's own (the best of several),
     'folder' for one inherited from the licence file in the nearest folder above (its own folder
     included), NULL if there is none. Rows that share a path share the result; a NULL path has
     no folder.
     """
-    hint = r"(?i)licen[cs]e|permi(t|ssion)|redistribut|spdx"
-    lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(hint))
-    named = files.select("path", F.explode(F.transform(lines, F.trim)).alias("notice")).distinct()
+    hinted = files.where(F.col("text").rlike(HINT)).select("path", "text", terms(F.col("text")).alias("words"))
+    lines = F.transform(F.filter(F.split("text", "\n"), lambda x: x.rlike(HINT)), F.trim)
+    named = hinted.select("path", F.explode(F.array_distinct(F.concat(lines, passages(F.col("words"), templates)))).alias("notice")).distinct()
     named = stored(named, "licence-notices")
-    best = F.min(F.struct((-F.col("cosine")).alias("order"), "license")).alias("best")
-    own = stored(named.join(best_license(named, templates, least), "notice").groupBy("path").agg(best)
-                 .select("path", "best.license", (-F.col("best.order")).alias("cosine")), "own-licences")
+    whole = hinted.where(F.col("path").rlike(LICENSE_FILE)).select("path", F.col("text").alias("notice"))
+    found = (named.join(best_license(named, templates, least), F.xxhash64("notice") == F.col("id")).withColumn("part", F.lit(True))
+             .unionByName(whole.join(best_license(whole, license_texts(files.sparkSession), WHOLE), F.xxhash64("notice") == F.col("id"))
+                          .withColumn("part", F.lit(False))))
+    best = F.min(F.struct("part", (-F.col("cosine")).alias("order"), "license")).alias("best")
+    own = stored(found.groupBy("path").agg(best).select("path", "best.license", (-F.col("best.order")).alias("cosine")), "own-licences")
 
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
     by_folder = (own.where(F.col("path").rlike(LICENSE_FILE)).groupBy(folder.alias("folder"))
