@@ -119,3 +119,10 @@ def test_ortho_pixel_centres(spark):
     assert (out[1][0].x, out[1][0].y) == (0.5, 49.5) and out[1][1] is None
     assert (out[1][2].x, out[1][2].y) == (99.5, 0.5)
     assert out[2] is None
+
+
+def test_three_of_four_marks_on_one_line_still_fit():
+    world = np.array([[0, 0], [10, 0], [20, 0], [5, 10.0]]) + [500_000, 6_200_000]
+    pix = np.array([[100, 100], [200, 100], [300, 100], [150, 300.0]])
+    fit = fit_homography(world, pix)
+    assert fit["status"] == "ok" and fit["rmse_px"] < 1e-9

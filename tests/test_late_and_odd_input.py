@@ -21,7 +21,7 @@ def test_fixes_that_arrive_hours_late_are_stored_once(spark):
         rows.select(*schemas.FIX_COLUMNS).repartition(3).write.mode("append").parquet(f"{base}/in")
         for start, out in ((jobs.ingest_fixes, "ingested"), (jobs.dedupe_fixes, "distinct")):
             start(jobs.fixes_stream(spark, f"{base}/in", 2), f"{base}/{out}", f"{base}/ckpt-{out}").awaitTermination()
-    assert sorted(r.indx for r in jobs.read_ingested(spark, f"{base}/ingested").collect()) == [5, 10, 11, 12, 40]
+    assert sorted(r.indx for r in jobs.read_stored_fixes(spark, f"{base}/ingested/fixes").collect()) == [5, 10, 11, 12, 40]
     assert sorted(r.indx for r in spark.read.parquet(f"{base}/distinct").collect()) == [5, 10, 11, 12, 40]
 
 

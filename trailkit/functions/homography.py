@@ -55,6 +55,27 @@ def _project(hn: np.ndarray, w: np.ndarray):
     return num / den[:, None], num, den
 
 
+def _linear_start(A: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """A model that solves ``A h = 0`` best.
+
+    Four pairs with three on a line leave several models equally good. Of these, the one
+    farthest from singular is taken, with the control points well away from its horizon.
+    """
+    _, sv, vt = np.linalg.svd(A)
+    if sv[7] > COLLINEAR_RTOL * sv[0]:
+        return vt[-1]
+    free = vt[int((sv[:8] > COLLINEAR_RTOL * sv[0]).sum()):]
+    turns = np.linspace(0, np.pi, 37)[:-1]
+    options = [np.cos(t) * free[-1] + np.sin(t) * other for other in free[:-1] for t in turns]
+
+    def soundness(h):
+        s = np.linalg.svd(h.reshape(3, 3), compute_uv=False)
+        den = w @ h[6:8] + h[8]
+        return min(s[-1] / s[0], np.abs(den).min() / np.abs(den).max()) if abs(den.sum()) >= np.abs(den).sum() * 0.999 else -1
+
+    return max(options, key=soundness)
+
+
 def _refine(hn: np.ndarray, w: np.ndarray, p: np.ndarray, iters: int = 200) -> np.ndarray:
     """Levenberg-Marquardt on the 8 free entries (entry 9 fixed at its DLT value)."""
     h = hn.copy()
@@ -135,11 +156,7 @@ def fit_homography(world: np.ndarray, pix: np.ndarray):
     for (x, y), (u, v) in zip(wn, pn):
         rows.append([x, y, 1, 0, 0, 0, -u * x, -u * y, -u])
         rows.append([0, 0, 0, x, y, 1, -v * x, -v * y, -v])
-    A = np.asarray(rows)
-    _, sv, vt = np.linalg.svd(A)
-    if sv[0] == 0 or (len(sv) >= 8 and sv[7] / sv[0] < COLLINEAR_RTOL):
-        return {"status": STATUS_DEGENERATE}
-    hn = vt[-1]
+    hn = _linear_start(np.asarray(rows), wn)
     if abs(hn[8]) < 1e-12 * np.abs(hn).max():
         return {"status": STATUS_DEGENERATE}
     hn = _refine(hn / hn[8], wn, pn)

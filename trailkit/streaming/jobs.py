@@ -79,9 +79,9 @@ def ingest_fixes(stream: DataFrame, out_dir: str, checkpoint: str, available_now
     return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now, processing_time)
 
 
-def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The stored good fixes of :func:`ingest_fixes`."""
-    return spark.read.schema(schemas.FIXES).parquet(f"{out_dir}/fixes")
+def read_stored_fixes(spark: SparkSession, path: str) -> DataFrame:
+    """The fixes that a stream stored in ``path``, without the columns that name its folders."""
+    return spark.read.schema(schemas.FIXES).parquet(path).select(*schemas.FIX_COLUMNS)
 
 
 def dedupe_fixes(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
