@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailkit.llm import decontamination, html_extraction, line_dedup, packing, quality_rules, sample_pages, sharding, simhash, suffix_dedup
+from trailkit.llm import (
+    decontamination,
+    html_extraction,
+    language_id,
+    line_dedup,
+    packing,
+    quality_rules,
+    ranked_search,
+    sample_pages,
+    sharding,
+    simhash,
+    suffix_dedup,
+)
 from trailkit.sources.tables import read_table
 
 
@@ -63,3 +75,17 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     pages = read_table(spark, source_dir, "pages")
     return (pages.select("page_id", "url", html_extraction.main_text(F.col("html"), model).alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
+
+
+def matching_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which 20 documents match each benchmark item best?"""
+    return ranked_search.search(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"), k=20)
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which language is each document in? A third of the documents, by a hash of their ids, is not learned from."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = language_id.learn(docs.where("not held_out"))
+    found = docs.select("doc_id", "held_out", language_id.identify(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", F.size("found.spans").alias("n_spans"))
