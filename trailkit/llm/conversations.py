@@ -132,16 +132,22 @@ class Tables:
         return cost, "".join(audit)
 
 
+#: The order of a conversation's turns, as columns of :func:`_place`.
+ORDER = ["place", "role", "begin", "key"]
+
+
 def _place():
     """Turns in order, those without a number first; the same turn by role and text, so that copies are adjacent."""
-    return F.coalesce(F.col("turn").cast("long"), F.lit(-(1 << 63))).alias("place"), "role", F.xxhash64("text").alias("key")
+    return (F.coalesce(F.col("turn").cast("long"), F.lit(-(1 << 63))).alias("place"), "role",
+            F.substring(F.coalesce("text", F.lit("")), 1, 64).alias("begin"), F.xxhash64("text").alias("key"))
 
 
 def plan_repairs(turns: DataFrame) -> DataFrame:
     """Find each conversation's faults and its cheapest repair.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Turns are taken by
-    number (NULL first), equal ones by role and a hash of the text. NULL roles and texts count as empty, and a
+    number (NULL first), equal ones by role, the first 64 characters of the
+    text, and a hash of it. NULL roles and texts count as empty, and a
     NULL ``conv_id`` is a conversation too. A turn's first fault counts: blank, duplicate (role and text came
     before), truncated (it does not end with ``.``, ``!`` or ``?``). Blank and duplicate turns are deleted.
 
@@ -161,7 +167,7 @@ def plan_repairs(turns: DataFrame) -> DataFrame:
     marked = seen.withColumn("fault", F.when(blank, "blank").when(F.col("seen"), "duplicate").when(cut, "truncated").otherwise("none"))
     marked = marked.withColumn("symbol", F.when(F.col("fault").isin("blank", "duplicate"), MUST_GO)
                                .otherwise(role + (F.col("fault") == "truncated").cast("int")).cast("string")).drop("seen", "last")
-    ordered = with_previous(marked, ["conv_id"], ["place", "role", "key"], ["turn", "initial"], keep_chunk=True)
+    ordered = with_previous(marked, ["conv_id"], ORDER, ["turn", "initial"], keep_chunk=True)
 
     def joined(*order: str, value: str):
         listed = F.array_sort(F.collect_list(F.struct(*order, value)))
@@ -171,7 +177,7 @@ def plan_repairs(turns: DataFrame) -> DataFrame:
     counts = {name: F.col("fault") == name for name in ("blank", "duplicate", "truncated")}
     counts |= {"illegal": F.col("has_prev") & ~legal, "numbers": F.col("turn").isNotNull() & ~F.col("turn").eqNullSafe(F.col("prev_turn"))}
     parts = ordered.groupBy("conv_id", CHUNK).agg(
-        joined("place", "role", "key", value="symbol"), F.min("turn").alias("least"), F.max("turn").alias("most"),
+        joined(*ORDER, value="symbol"), F.min("turn").alias("least"), F.max("turn").alias("most"),
         *[F.count(F.when(test, 1)).alias(name) for name, test in counts.items()])
     whole = parts.groupBy("conv_id").agg(joined(CHUNK, value="symbol"), F.min("least").alias("least"), F.max("most").alias("most"),
                                          *[F.sum(name).alias(name) for name in counts])
@@ -196,7 +202,7 @@ def apply_repairs(turns: DataFrame, plans: DataFrame) -> DataFrame:
     kind = turns.schema["conv_id"].dataType.simpleString()
     rows = turns.withColumns({c: F.coalesce(c, F.lit("")) for c in ("role", "text")})
     rows = rows.select("conv_id", F.lit(1).alias("turns"), *_place(), "text")
-    heads = plans.select("conv_id", F.lit(0), F.lit(0), F.lit(""), F.lit(0), "audit")
+    heads = plans.select("conv_id", F.lit(0), F.lit(0), F.lit(""), F.lit(""), F.lit(0), "audit")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, audit, at, place, state = None, "", 0, 0, NOTHING
@@ -221,7 +227,7 @@ def apply_repairs(turns: DataFrame, plans: DataFrame) -> DataFrame:
 
         for batch in batches:
             kinds = batch.schema.field(0).type, pa.int64(), pa.string(), pa.string()
-            columns = (batch.column(i).to_pylist() for i in (0, 1, 3, 5))
+            columns = (batch.column(i).to_pylist() for i in (0, 1, 3, 6))
             for conv, is_turn, role, text in zip(*columns):
                 if not is_turn:
                     insert()
@@ -236,8 +242,7 @@ def apply_repairs(turns: DataFrame, plans: DataFrame) -> DataFrame:
             insert()
             yield flushed()
 
-    order = ["conv_id", "turns", "place", "role", "key"]
-    return (rows.unionAll(heads).repartition("conv_id").sortWithinPartitions(*order)
+    return (rows.unionAll(heads).repartition("conv_id").sortWithinPartitions("conv_id", "turns", *ORDER)
             .mapInArrow(run, f"conv_id {kind}, place long, role string, text string"))
 
 
