@@ -7,6 +7,7 @@ column arithmetic joined to the per-camera model table.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from trailkit.operators.sequence import with_previous
 from trailkit.functions.timefn import seconds_between
 
 CAM = "camera_id"
+# Fewest control pairs for which leaving one out says anything: four always fit.
+CROSSVAL_MIN_POINTS = 5
 
 
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -135,6 +138,34 @@ def calibration_residuals(pairs: DataFrame, models: DataFrame) -> DataFrame:
     return pred.select(CAM, "point_id", "pred_px", "pred_py", err.alias("err_px"))
 
 
+def _predict_left_out(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("point_id")
+    world, pix = pdf[["easting", "northing"]].to_numpy(), pdf[["px", "py"]].to_numpy()
+    found = np.full((len(pdf), 2), np.nan)
+    if len(pdf) >= CROSSVAL_MIN_POINTS and fit_homography(world, pix)["status"] == STATUS_OK:
+        for i in range(len(pdf)):
+            others = np.arange(len(pdf)) != i
+            fit = fit_homography(world[others], pix[others])
+            if fit["status"] == STATUS_OK:
+                u, v, w = np.reshape(fit["h_local"], (3, 3)) @ [*(world[i] - fit["origin"]), 1]
+                found[i] = (u / w, v / w) if w else np.nan
+    else:
+        pdf, pix, found = pdf[:0], pix[:0], found[:0]
+    out = pdf[[CAM, "point_id"]].assign(pred_px=found[:, 0], pred_py=found[:, 1], err_px=np.hypot(*(found - pix).T))
+    return out.astype(object).where(out.notna(), None)
+
+
+def cross_validate(pairs: DataFrame) -> DataFrame:
+    """Predict each control point from a model fitted to all other points of its camera.
+
+    For cameras that can be calibrated and have at least five pairs. Returns the predicted pixel and its
+    distance ``err_px`` from the mark, which is large for a misplaced mark even where the full model bends
+    towards it. All three are NULL if the other points do not determine a model.
+    """
+    return pairs.select(CAM, "point_id", "px", "py", "easting", "northing").groupBy(CAM).applyInPandas(
+        _predict_left_out, f"{CAM} long, point_id int, pred_px double, pred_py double, err_px double")
+
+
 def projection_roundtrip_error(pairs: DataFrame, models: DataFrame) -> DataFrame:
     """Per calibrated camera, the largest metre error of world -> pixel -> world."""
     inv = inverse_models(models)

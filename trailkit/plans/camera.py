@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailkit import schemas
-from trailkit.operators import approx, camera
+from trailkit.operators import approx, camera, tracks
 from trailkit.sources.calib import read_control_points as parse_control_points
 from trailkit.sources.calib import read_extents
 from trailkit.sources.tables import job_database, read_table
@@ -105,6 +105,33 @@ def detection_tracks(spark: SparkSession, source_dir: str) -> DataFrame:
     return camera.detection_tracks(geo)
 
 
+def _located(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The good detections of tracked objects, with their map positions where the camera has a model."""
+    good, _ = camera.validate_detections(_detections(spark, source_dir), _cameras(spark, source_dir))
+    return camera.pixels_to_world(good.where(F.col("track_id").isNotNull()), _models(spark, source_dir))
+
+
+def camera_speed_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and 85th percentile speed of tracked objects per camera and hour."""
+    return tracks.speed_profile(_located(spark, source_dir))
+
+
+def zone_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each tracked object was inside each zone drawn for its camera."""
+    extents, _ = read_extents(_cameras(spark, source_dir))
+    return tracks.zone_visits(_located(spark, source_dir), tracks.camera_zones(_shapes(spark, source_dir), extents))
+
+
+def zone_turning_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Road users per hour, class, first and last zone."""
+    return tracks.turning_counts(zone_visits(spark, source_dir))
+
+
+def control_point_crossval(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where a model fitted without it puts each control point, and how far that is from its mark."""
+    return camera.cross_validate(_pairs(spark, source_dir))
+
+
 def camera_hourly_detections(spark: SparkSession, source_dir: str) -> DataFrame:
     return camera.camera_hourly_detections(_detections(spark, source_dir))
 
