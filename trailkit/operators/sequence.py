@@ -159,6 +159,11 @@ def _only_hot(df: DataFrame, stats: HotKeys, keys: Sequence[str]) -> DataFrame:
     return df.join(F.broadcast(hot) if stats.small else hot, cond, "left_semi")
 
 
+def with_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str], stats: HotKeys) -> DataFrame:
+    """Add ``_chunk``: parts of a key's order that hold about ``rowsPerGroup`` rows each; 0 for ordinary keys."""
+    return df.withColumn(CHUNK, F.lit(0)) if stats.table is None else _tag(df, stats, keys, order)
+
+
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
@@ -168,6 +173,7 @@ def with_previous(
     has_prev: str = "has_prev",
     keep_chunk: bool = False,
     stats: HotKeys | None = None,
+    next_prefix: str | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` = value of ``c`` on the previous row of the same key.
 
@@ -176,13 +182,15 @@ def with_previous(
     ``keep_chunk`` keeps the ``_chunk`` column, so that a following running sum over the
     same keys and leading order column reuses this partitioning instead of shuffling again.
     ``stats`` is what :func:`hot_key_stats` found for ``order[0]``, to share it between scans
-    of the same rows.
+    of the same rows. ``next_prefix`` also adds the values on the next row, NULL on the last.
     """
     if stats is None:
         stats = hot_key_stats(df, keys, _leads(df, order))
+    ahead = cols if next_prefix else ()
     if stats.table is None:
         w = Window.partitionBy(*keys).orderBy(*_sort_keys(order))
-        out = df.withColumn("_rn", F.row_number().over(w)).withColumns({prefix + c: F.lag(c).over(w) for c in cols})
+        out = df.withColumn("_rn", F.row_number().over(w)).withColumns(
+            {prefix + c: F.lag(c).over(w) for c in cols} | {f"{next_prefix}{c}": F.lead(c).over(w) for c in ahead})
         out = out.withColumn(has_prev, F.col("_rn") > 1).drop("_rn", CHUNK)
         return out.withColumn(CHUNK, F.lit(0)) if keep_chunk else out
     if CHUNK in df.columns:
@@ -193,20 +201,22 @@ def with_previous(
         hot_rows = _tag(_only_hot(df, stats, keys), stats, keys, order)
     w = Window.partitionBy(*keys, CHUNK).orderBy(*_sort_keys(order))
     local = tagged.withColumn("_rn", F.row_number().over(w)).withColumns(
-        {prefix + c: F.lag(c).over(w) for c in cols})
+        {prefix + c: F.lag(c).over(w) for c in cols} | {f"{next_prefix}{c}": F.lead(c).over(w) for c in ahead}
+        | ({"_more": F.lead(F.lit(True)).over(w)} if ahead else {}))
 
-    last = hot_rows.groupBy(*keys, CHUNK).agg(
-        F.max(F.struct(*_struct_key(order), *[F.col(c).alias(f"_c_{c}") for c in cols])).alias("_last"))
-    carry = last.withColumn(
-        "_prev_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy(CHUNK))
-    ).select(*keys, CHUNK, "_prev_last")
+    row = F.struct(*_struct_key(order), *[F.col(c).alias(f"_c_{c}") for c in cols])
+    ends = hot_rows.groupBy(*keys, CHUNK).agg(F.max(row).alias("_last"), F.min(row).alias("_first"))
+    chunks = Window.partitionBy(*keys).orderBy(CHUNK)
+    carry = ends.select(*keys, CHUNK, F.lag("_last").over(chunks).alias("_prev_last"), F.lead("_first").over(chunks).alias("_next_first"))
 
     joined = _null_safe_join(local, carry, keys, [CHUNK], stats.small_carry)
     first = F.col("_rn") == 1
     out = joined.withColumns({
         prefix + c: F.when(first, F.col("_prev_last")[f"_c_{c}"]).otherwise(F.col(prefix + c)) for c in cols
+    } | {
+        f"{next_prefix}{c}": F.when(F.col("_more"), F.col(f"{next_prefix}{c}")).otherwise(F.col("_next_first")[f"_c_{c}"]) for c in ahead
     }).withColumn(has_prev, ~first | F.col("_prev_last").isNotNull())
-    out = out.drop("_rn", "_prev_last")
+    out = out.drop("_rn", "_prev_last", "_next_first", "_more")
     return out if keep_chunk else out.drop(CHUNK)
 
 

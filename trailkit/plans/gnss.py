@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trailkit import schemas
 from trailkit.functions.timefn import epoch_seconds
-from trailkit.operators import approx, quality, segmentation, sessions, trips
+from trailkit.operators import approx, positions, quality, segmentation, sessions, trips
 from trailkit.sources import sinks
 from trailkit.sources.fixes import for_devices, read_fixes
 from trailkit.sources.tables import job_database, job_dir
@@ -224,6 +224,32 @@ def trip_stops(spark: SparkSession, source_dir: str) -> DataFrame:
     return trips.trip_stops(_trips(spark, source_dir))
 
 
+# --- positions and places ------------------------------------------------------------
+
+def drop_position_glitches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One fix per device and time whose position can be trusted; the others are quarantined.
+
+    Writes the removed fixes to a table ``glitches_quarantine`` with the reason.
+    """
+    tagged = positions.tag_position_faults(positions.timed_fixes(read_fixes(spark, source_dir))).checkpoint()
+    db = job_database(spark, "glitches")
+    (tagged.where(F.col("fault").isNotNull()).withColumnRenamed("fault", "reason")
+     .write.format("parquet").saveAsTable(f"{db}.glitches_quarantine"))
+    return tagged.where(F.col("fault").isNull()).drop("fault")
+
+
+def trip_stop_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Places where a device stays within 50 m for over 5 minutes."""
+    return positions.stop_points(positions.timed_fixes(read_fixes(spark, source_dir)))
+
+
+def cell_speed_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean speed of moving devices per cell of 0.01 degree and hour of the day."""
+    fixes = positions.timed_fixes(read_fixes(spark, source_dir).select(*POINT, "lon", "lat")).checkpoint()
+    trusted = positions.tag_position_faults(fixes).where(F.col("fault").isNull())
+    return positions.cell_speeds(trusted, positions.stop_points(fixes))
+
+
 # --- reports -------------------------------------------------------------------------
 
 def device_daily_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
