@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from trailkit.operators.segmentation import segment_trips
 from trailkit.operators.trips import bbox_overlaps
 from trailkit.plans import gnss
 from trailkit.sources import sinks
@@ -30,6 +31,33 @@ def test_replace_checked_refuses_bad_keys(spark):
     assert sorted(tuple(r) for r in spark.table(f"{db}.trips").collect()) == [("a", 1), ("b", 1)]
 
 
+def test_replace_keeps_a_complete_table_when_stopped(spark):
+    """A second replace, and one after a run that stopped between its two renames."""
+    db = job_database(spark, "t_swap")
+    rows = [spark.createDataFrame([(n, 1)], "device_id string, group_id bigint") for n in "abc"]
+    for df in rows[:2]:
+        sinks.replace_checked(df, f"{db}.trips", ["device_id", "group_id"])
+    assert spark.table(f"{db}.trips").first().device_id == "b"
+    spark.sql(f"ALTER TABLE {db}.trips RENAME TO {db}.trips{sinks.REPLACED_MARK}{2**62}")
+    with pytest.raises(sinks.KeyCheckError):
+        sinks.replace_checked(rows[2].unionAll(rows[2]), f"{db}.trips", ["device_id", "group_id"])
+    assert spark.table(f"{db}.trips").first().device_id == "b"
+    assert sinks.replace_checked(rows[2], f"{db}.trips", ["device_id", "group_id"]).first().device_id == "c"
+
+
+def test_deliveries_are_labelled_alone(spark, odd):
+    """Each delivery's rows equal a run over it alone; ids differ between deliveries."""
+    table = f"{job_database(spark, 't_deliveries')}.segmented"
+    rows = gnss.read_fixes(spark, odd).where("device_id is not null and indx is not null")
+    parts = [rows.where("hour(recv_time) < 12"), rows.where("hour(recv_time) >= 12")]
+    stored = gnss.append_fix_batches(spark, parts, table)
+    alone = parts[0].transform(segment_trips).unionAll(parts[1].transform(segment_trips))
+    assert stored.columns == [*rows.columns, "group_id", "ident"]
+    assert stored.drop("ident").exceptAll(alone.drop("ident")).count() == 0 and stored.count() == rows.count()
+    keys = stored.select(F.hour("recv_time") < 12, "device_id", "group_id", "ident").distinct()
+    assert keys.count() == keys.select("ident").distinct().count()
+
+
 def test_backfill_resumes_from_any_stop(spark):
     db = job_database(spark, "t_backfill")
     name = f"{db}.fixes"

@@ -1,12 +1,15 @@
 """Trip lines: vertices, lengths, validity, key checks, bounding boxes."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from trailkit.functions.geodesic import vincenty_m
 from trailkit.operators.segmentation import segment_trips
 from trailkit.operators.trips import (
     build_trips, dedupe_fixes, device_lines, invalid_trips, key_violations, trip_endpoints,
-    trip_lengths_with_z, trip_vertices, trips_in_bbox, longest_trips,
+    trip_lengths_with_z, trip_vertices, travel_in_area, trips_in_bbox, longest_trips,
 )
+from trailkit.plans import gnss
 from tests.util import fixes
 
 
@@ -88,3 +91,32 @@ def test_endpoints_and_ranking(spark):
 def test_line_column_records_its_reference_system(spark):
     trips = _trips(spark, [("d", 1, 0, 10.0, 57.0), ("d", 2, 10, 10.1, 57.0)])
     assert trips.schema["geom"].metadata == {"srid": 4326}
+
+
+def test_travel_in_area(spark, odd):
+    """Against cutting every segment into short pieces, and against whole lengths."""
+    stored = gnss._trips_by_place(spark, odd).checkpoint()
+    world = {(r.device_id, r.group_id): r for r in travel_in_area(stored, (-180, -90, 180, 90)).collect()}
+    whole = [r for r in stored.collect() if r.geom and r.geom[0].m < r.geom[-1].m]
+    assert len(world) == len(whole) > 20
+    for r in whole:
+        found = world[r.device_id, r.group_id]
+        assert np.isclose(found.length_m, r.length) and np.isclose(found.duration_s, r.geom[-1].m - r.geom[0].m)
+    xs, ys = [v.x for r in whole for v in r.geom], [v.y for r in whole for v in r.geom]
+    box = (np.quantile(xs, 0.3), np.quantile(ys, 0.3), np.quantile(xs, 0.7), np.quantile(ys, 0.7))
+    rows = {(r.device_id, r.group_id): r for r in travel_in_area(stored, box).collect()}
+    cut = np.linspace(0, 1, 2001)[:-1] + 1 / 4000  # the middles of 2000 pieces
+    for r in whole:
+        x, y, m = (np.array([v[i] for v in r.geom]) for i in (0, 1, 3))
+        px, py = (c[:-1, None] + np.diff(c)[:, None] * cut for c in (x, y))
+        share = ((px >= box[0]) & (px <= box[2]) & (py >= box[1]) & (py <= box[3])).mean(axis=1)
+        found = rows.get((r.device_id, r.group_id))
+        seconds, metres = (share * np.diff(m)).sum(), (share * vincenty_m(x[:-1], y[:-1], x[1:], y[1:])).sum()
+        assert np.isclose(found.duration_s if found else 0, seconds, atol=np.diff(m).max() / 900, rtol=1e-3)
+        assert np.isclose(found.length_m if found else 0, metres, atol=max(1, r.length / 900), rtol=1e-3)
+
+
+def test_box_search_reads_stored_boxes(spark, sf0001):
+    found = gnss.trips_in_bbox(spark, sf0001)
+    plan = found._jdf.queryExecution().toString()
+    assert "PushedFilters: [IsNotNull(min_x)" in plan and "gnss_fixes" not in plan and "Exchange" not in plan

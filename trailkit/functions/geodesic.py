@@ -191,3 +191,40 @@ def line_length_m(geom: Column | str, include_z: bool = False) -> Column:
         zs = F.transform(g, lambda v: v["z"])
         return _line_length_z_udf(xs, ys, zs)
     return _line_length_udf(xs, ys)
+
+
+def shares_in_box(x1, y1, x2, y2, box) -> np.ndarray:
+    """The part of each straight segment inside a rectangle (min x, min y, max x, max y), from 0 to 1.
+
+    Edges are inside. A segment of no length has 1 inside and 0 outside.
+    """
+    enter, leave = np.zeros(len(x1)), np.ones(len(x1))
+    for start, step, low, high in ((x1, x2 - x1, box[0], box[2]), (y1, y2 - y1, box[1], box[3])):
+        still = step == 0
+        with np.errstate(divide="ignore", invalid="ignore"):
+            at = np.sort([(low - start) / step, (high - start) / step], axis=0)
+        inside = (start >= low) & (start <= high)
+        enter = np.where(still, np.where(inside, enter, 2.0), np.fmax(enter, at[0]))
+        leave = np.where(still, leave, np.fmin(leave, at[1]))
+    return np.maximum(leave - enter, 0.0)
+
+
+def travel_in_box(geom: Column | str, box: tuple[float, float, float, float]) -> Column:
+    """How far and how long a line travelled inside a rectangle of degrees: ``length_m``, ``duration_s``.
+
+    Segments are straight in longitude and latitude and travelled evenly; times are the vertices' ``m``.
+    """
+    @F.pandas_udf("length_m double, duration_s double")
+    def travelled(xs: pd.Series, ys: pd.Series, ms: pd.Series) -> pd.DataFrame:
+        (x, lens), (y, _), (m, _) = _flatten(xs), _flatten(ys), _flatten(ms)
+        owner = np.repeat(np.arange(len(lens)), lens)
+        first = np.flatnonzero(owner[:-1] == owner[1:])
+        share = shares_in_box(x[first], y[first], x[first + 1], y[first + 1], box)
+        first, share = first[share > 0], share[share > 0]
+        metres = vincenty_m(x[first], y[first], x[first + 1], y[first + 1]) * share
+        seconds = (m[first + 1] - m[first]) * share
+        return pd.DataFrame({name: np.bincount(owner[first], weights=v, minlength=len(lens))
+                             for name, v in (("length_m", metres), ("duration_s", seconds))})
+
+    g = F.col(geom) if isinstance(geom, str) else geom
+    return travelled(F.transform(g, lambda v: v["x"]), F.transform(g, lambda v: v["y"]), F.transform(g, lambda v: v["m"]))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailkit import schemas
-from trailkit.functions.geodesic import geodesic_m, line_length_m
+from trailkit.functions.geodesic import geodesic_m, line_length_m, travel_in_box
 from trailkit.functions.timefn import epoch_seconds_double, seconds_between
 
 DEVICE = "device_id"
@@ -241,6 +241,16 @@ def trips_in_bbox(trips: DataFrame, min_lon: float, min_lat: float, max_lon: flo
     return boxed.where(bbox_overlaps(min_lon, min_lat, max_lon, max_lat)).select(*KEY, "trip_id")
 
 
+def travel_in_area(stored: DataFrame, box: tuple[float, float, float, float]) -> DataFrame:
+    """Metres and seconds that each trip travelled inside ``box`` (min lon, min lat, max lon, max lat).
+
+    ``stored`` are trips with bounding-box columns, of which only those that overlap the area are read.
+    Trips that cross it between two vertices count; those that only touch it do not.
+    """
+    found = stored.where(bbox_overlaps(*box)).withColumn("_in", travel_in_box("geom", box))
+    return found.where(F.col("_in.duration_s") > 0).select(*KEY, "trip_id", "_in.length_m", "_in.duration_s")
+
+
 def trip_endpoints(trips: DataFrame) -> DataFrame:
     """First and last vertex of each trip with a line, and the direct geodesic distance."""
     g = F.col("geom")

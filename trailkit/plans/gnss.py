@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,6 +101,17 @@ def segment_trips(spark: SparkSession, source_dir: str, table: str | None = None
     return sinks.append_table(labelled, table)
 
 
+def append_fix_batches(spark: SparkSession, deliveries: Iterable[DataFrame], table: str) -> DataFrame:
+    """Label each delivery of fixes on its own and append it to ``table``, made if it is absent.
+
+    Trip numbers start afresh in each delivery; trip ids hash a salt of their own, so none is used twice.
+    Rows stored before stay as they are.
+    """
+    for fixes in deliveries:
+        sinks.append_table(segmentation.segment_trips(fixes, salt=uuid.uuid4().hex), table)
+    return spark.table(table)
+
+
 def attach_trip_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store trip labels and trip ids apart from the fixes, then join both back to them."""
     base = job_dir(spark, "labels")
@@ -178,15 +190,25 @@ def trip_lengths_with_z(spark: SparkSession, source_dir: str) -> DataFrame:
     return trips.trip_lengths_with_z(_trips(spark, source_dir))
 
 
+def _trips_by_place(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips stored with their bounding boxes, near ones together."""
+    return sinks.cluster_by_bbox(_trips(spark, source_dir), job_dir(spark, "trips_by_bbox"))
+
+
 def cluster_trips_by_bbox(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store trips with bounding boxes, clustered by location; return the box columns."""
-    stored = sinks.cluster_by_bbox(_trips(spark, source_dir), job_dir(spark, "trips_by_bbox"))
+    stored = _trips_by_place(spark, source_dir)
     return stored.select(*schemas.TRIP_KEY, "trip_id", "min_x", "min_y", "max_x", "max_y")
 
 
 def trips_in_bbox(spark: SparkSession, source_dir: str, box=EXAMPLE_BOX) -> DataFrame:
-    """Trips whose bounding box overlaps ``box`` (min lon, min lat, max lon, max lat)."""
-    return trips.trips_in_bbox(_trips(spark, source_dir), *box)
+    """Stored trips whose bounding box overlaps ``box`` (min lon, min lat, max lon, max lat)."""
+    return trips.trips_in_bbox(_trips_by_place(spark, source_dir), *box)
+
+
+def trip_travel_in_area(spark: SparkSession, source_dir: str, box=EXAMPLE_BOX) -> DataFrame:
+    """How far and how long each stored trip travelled inside ``box``."""
+    return trips.travel_in_area(_trips_by_place(spark, source_dir), box)
 
 
 def trip_endpoints(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ leaves the previous contents readable.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from trailkit.operators.trips import key_violations, with_bbox
 
 STAGING_SUFFIX = "__staging"
 OLD_SUFFIX = "__old"
+REPLACED_MARK = "__replaced_"
 
 
 class KeyCheckError(RuntimeError):
@@ -43,11 +46,17 @@ def replace_checked(df: DataFrame, name: str, keys, problems=("null_key", "dupli
 
     ``df`` is first written to a staging table, so it is computed once; the key check
     reads the staging table. On failure nothing is replaced and :class:`KeyCheckError`
-    names the first offending keys. A new table takes the staging table's place by
-    rename; an existing one is overwritten from it.
+    names the first offending keys. Tables change places by rename, so the old or the new
+    one is complete whenever the run stops. The old one stays as ``<name>__replaced_<time>``
+    until you drop it; if a run stopped between the renames, the next one puts it back first.
     """
     spark = df.sparkSession
     staging = name + STAGING_SUFFIX
+    if not table_exists(spark, name):
+        database, _, table = name.rpartition(".")
+        replaced = [t.name for t in spark.catalog.listTables(database or None) if t.name.startswith(table + REPLACED_MARK)]
+        if replaced:
+            spark.sql(f"ALTER TABLE {database + '.' if database else ''}{max(replaced)} RENAME TO {name}")
     df.write.mode("overwrite").format("parquet").saveAsTable(staging)
     staged = spark.table(staging)
     bad = key_violations(staged, keys).where(F.col("problem").isin(*problems))
@@ -56,11 +65,8 @@ def replace_checked(df: DataFrame, name: str, keys, problems=("null_key", "dupli
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
         raise KeyCheckError(f"{name}: key check failed, table left unchanged: {sample}")
     if table_exists(spark, name):
-        # Spark's own overwrite replaces the contents; the staging table was made by this run.
-        spark.table(staging).write.mode("overwrite").format("parquet").saveAsTable(name)
-        spark.sql(f"DROP TABLE {staging}")
-    else:
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+        spark.sql(f"ALTER TABLE {name} RENAME TO {name}{REPLACED_MARK}{time.time_ns()}")
+    spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
     return spark.table(name)
 
 
