@@ -45,7 +45,8 @@ def with_step_distance(points: DataFrame) -> DataFrame:
     )
 
 
-def _start_flag(max_gap_s: float, jump: Column | None) -> Column:
+def starts_trip(max_gap_s: float, jump: Column | None = None) -> Column:
+    """1 if a fix starts a trip, else 0, from ``has_prev``, ``prev_datetime`` and ``datetime``."""
     gap = seconds_between("prev_datetime", "datetime")
     starts = (
         ~F.col("has_prev")
@@ -73,7 +74,7 @@ def flag_trip_starts(points: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S,
     if max_jump_m is not None:
         prev = prev.withColumn("_dist", geodesic_m("prev_lon", "prev_lat", "lon", "lat"))
         jump = F.col("_dist") > F.lit(float(max_jump_m))
-    flagged = prev.withColumn("flag", _start_flag(max_gap_s, jump))
+    flagged = prev.withColumn("flag", starts_trip(max_gap_s, jump))
     return flagged.drop("prev_datetime", "has_prev", "prev_lon", "prev_lat", "_dist")
 
 

@@ -63,6 +63,15 @@ def _sorted_line(collected: Column) -> Column:
     return F.when(F.size(collected) > 0, line)
 
 
+def trip_aggregates() -> list[Column]:
+    """Time span, ordered line, index bounds and number ``n`` of a group of unique fixes."""
+    return [
+        F.min("datetime").alias("start_date"), F.max("datetime").alias("end_date"),
+        _sorted_line(F.collect_list(_vertex())).alias("geom"),
+        F.min("indx").alias("min_point_id"), F.max("indx").alias("max_point_id"), F.count(F.lit(1)).alias("n"),
+    ]
+
+
 def _finish(agg: DataFrame, ordered: bool) -> DataFrame:
     trips = agg.withColumn("geom", _sorted_line(F.col("_vertices"))).withColumn(
         "length", line_length_m("geom")
