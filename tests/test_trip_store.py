@@ -17,8 +17,9 @@ def rows(df):
 
 
 @pytest.mark.parametrize("by", ["recv_time", "indx"])
-def test_batches_equal_one_run(spark, odd, by):
+def test_batches_equal_one_run(spark, odd, by, monkeypatch):
     """Batches by arrival, and at random, so that indices and times arrive in any order."""
+    monkeypatch.setattr(trip_store, "ROWS_PER_FOLDER", 1_000_000 if by == "indx" else 150)
     table = gnss.read_fixes(spark, odd)
     part = F.ntile(3).over(trip_store.Window.orderBy("recv_time")) if by == "recv_time" else F.pmod(F.xxhash64(*table.columns), F.lit(3)) + 1
     parts = table.withColumn("part", part).checkpoint()
@@ -30,9 +31,8 @@ def test_batches_equal_one_run(spark, odd, by):
     assert found.select("trip_id").distinct().count() == found.count()
 
 
-def test_late_fix_writes_its_day_only(spark, monkeypatch):
+def test_late_fix_writes_its_day_only(spark):
     """A year of invented fixes, two trips a day; one more fix splits a trip half a year back."""
-    monkeypatch.setattr(trip_store, "BUCKETS", 1)
     history = [("A", 10 * (100 * d + i), 86400 * d + 200 * i + 5000 * (i > 9), 10 + i / 1000, 57.0) for d in range(360) for i in range(20)]
     late = [("A", 10**9, 86400 * 180 + 1000.5, 10.5, 57.0)]
     root = job_dir(spark, "t_late")

@@ -7,14 +7,15 @@ devices* from all their stored fixes, and leaves every other device alone:
 - Fixes are stored partitioned by ``(bucket, batch)``, where ``bucket`` hashes the
   device id. Writing a batch overwrites exactly its own partitions, so re-running a
   batch (after a failure or a stream restart) never stores a row twice.
-- Each derived table (trips, labelled fixes, sessions) is stored partitioned by
+- Each derived table (labelled fixes, sessions) is stored partitioned by
   ``bucket``. For every bucket the batch touched, the new contents are the old rows of
   untouched devices plus the recomputed rows of touched devices; they are staged, then
   swapped in with dynamic partition overwrite. A placeholder row with a NULL device keeps
   a bucket that became empty from keeping stale rows; readers drop it.
 
 Everything is deterministic, so a re-run of the same batch leaves the stores unchanged.
-Cost per batch is proportional to the touched buckets, not to the whole history.
+Cost per batch is proportional to the touched buckets, not to the whole history. The trips
+table itself is kept by :mod:`trailkit.plans.trip_store`, which touches days, not devices.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from trailkit import schemas
 from pyspark.sql.types import IntegerType, LongType, StringType, TimestampNTZType
-from trailkit.operators import segmentation, sessions, trips
+from trailkit.operators import segmentation, sessions
 
 DEFAULT_BUCKETS = 64
 FIXES = "fixes"
@@ -72,17 +73,12 @@ def build_segmented(fixes: DataFrame) -> DataFrame:
     return segmentation.segment_trips(fixes)
 
 
-def build_trip_table(fixes: DataFrame) -> DataFrame:
-    return trips.build_trips(segmentation.segment_trips(fixes, keep_time_chunk=True))
-
-
 def build_sessions(fixes: DataFrame) -> DataFrame:
     return sessions.session_window_trips(fixes)
 
 
 # Derived tables a refresh can maintain: name -> (builder over a device's fixes, schema).
 DERIVED: Mapping[str, Callable[[DataFrame], DataFrame]] = {
-    "trips": build_trip_table,
     "segmented": build_segmented,
     "sessions": build_sessions,
 }
@@ -140,9 +136,3 @@ SESSIONS_SCHEMA = (
     .add("device_id", StringType()).add("session_start", TimestampNTZType())
     .add("session_end", TimestampNTZType()).add("n_fixes", LongType())
 )
-
-
-def merge_fixes_into_trips(spark: SparkSession, root: str, new_fixes: DataFrame, batch_id: str) -> DataFrame:
-    """Merge a batch of fixes into the trips stored under ``root``; return the trips."""
-    apply_batch(spark, root, new_fixes, batch_id, {"trips": schemas.TRIPS})
-    return read_derived(spark, root, "trips", schemas.TRIPS)

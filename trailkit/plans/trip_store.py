@@ -27,7 +27,8 @@ from trailkit.operators.segmentation import DEFAULT_MAX_GAP_S, INDEX_ORDER, star
 from trailkit.operators.sequence import with_previous, with_running_sum
 from trailkit.operators.trips import DEVICE, dedupe_fixes, trip_aggregates
 
-BUCKETS = 8
+#: Fixes of a day that share a folder, roughly. The first batch settles the number of buckets by it.
+ROWS_PER_FOLDER = 1_000_000
 #: Index of fixes without one, which come last, and the day of fixes without a time.
 NO_INDEX, NO_DAY = (1 << 63) - 1, "9999-12-31"
 PLACE = "bucket int, day date, batch string"
@@ -36,7 +37,7 @@ SCHEMAS = {
     "parts": "device_id string, part long, start_date timestamp_ntz, end_date timestamp_ntz, "
              "geom array<struct<x:double,y:double,z:double,m:double>>, length double, min_point_id long, max_point_id long, n long",
     "days": "device_id string, lo long, hi long, starts long",
-    "manifest": "seq long, bucket int, day date, batch string",
+    "manifest": "seq long, buckets int, bucket int, day date, batch string",
 }
 DAY = [DEVICE, "day"]
 
@@ -66,14 +67,17 @@ def _around(days: DataFrame, new: DataFrame) -> DataFrame:
 
 def merge_fixes(spark: SparkSession, root: str, fixes: DataFrame, batch: str, max_gap_s: float = DEFAULT_MAX_GAP_S) -> None:
     """Merge a batch of fixes into the trips under ``root``. A ``batch`` that was merged before changes nothing."""
-    done = _read(spark, root, "manifest").agg(F.max("seq"), F.max(F.col("batch") == batch)).first()
-    if done[1]:
+    last, buckets, done = _read(spark, root, "manifest").agg(F.max("seq"), F.max("buckets"), F.max(F.col("batch") == batch)).first()
+    if done:
         return
+    if not buckets:
+        daily = fixes.groupBy(F.to_date("datetime")).count().agg(F.avg("count")).first()[0] or 0
+        buckets = 1 + int(daily // ROWS_PER_FOLDER)
     key = F.coalesce("indx", F.lit(NO_INDEX))
     day = F.coalesce(F.to_date("datetime"), F.lit(NO_DAY).cast("date"))
     new = fixes.where(F.col(DEVICE).isNotNull()).select(
         DEVICE, "datetime", "indx", "lon", "lat", F.lit(None).cast("int").alias("flag"),
-        F.pmod(F.xxhash64(DEVICE), F.lit(BUCKETS)).cast("int").alias("bucket"), day.alias("day"), key.alias("key")).checkpoint()
+        F.pmod(F.xxhash64(DEVICE), F.lit(buckets)).cast("int").alias("bucket"), day.alias("day"), key.alias("key")).checkpoint()
     stored = _current(spark, root, "fixes").withColumn("key", key).select(*new.columns)
     near = stored.join(_around(_current(spark, root, "days"), new), DAY, "left_semi")
 
@@ -98,7 +102,7 @@ def merge_fixes(spark: SparkSession, root: str, fixes: DataFrame, batch: str, ma
     kept = dedupe_fixes(numbered.select("bucket", "day", "part", DEVICE, "datetime", "indx", "lon", "lat"))
     parts = kept.groupBy("bucket", *DAY, "part").agg(*trip_aggregates())
     write("parts", parts.withColumn("length", line_length_m("geom")))
-    listed = folders.select(F.lit((done[0] or 0) + 1).cast("long").alias("seq"), "bucket", "day", F.lit(batch).alias("batch"))
+    listed = folders.select(F.lit((last or 0) + 1).cast("long").alias("seq"), F.lit(buckets).alias("buckets"), "bucket", "day", F.lit(batch).alias("batch"))
     listed.coalesce(1).write.mode("append").parquet(f"{root}/manifest")
 
 

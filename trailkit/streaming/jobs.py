@@ -10,7 +10,7 @@ from trailkit import schemas
 from trailkit.operators import camera
 from trailkit.functions.timefn import as_instant
 from trailkit.operators.quality import fix_problem
-from trailkit.plans import incremental
+from trailkit.plans import incremental, trip_store
 
 SESSION_GAP = "300 seconds"
 
@@ -120,9 +120,13 @@ def segment_trips(stream: DataFrame, root: str, checkpoint: str, **kw) -> Stream
     return maintain(stream, root, {"segmented": incremental.SEGMENTED_SCHEMA}, checkpoint, **kw)
 
 
-def upsert_trips(stream: DataFrame, root: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Keep the trips table (``root/trips``) current as fixes arrive."""
-    return maintain(stream, root, {"trips": schemas.TRIPS}, checkpoint, **kw)
+def upsert_trips(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True,
+                 processing_time: str | None = None) -> StreamingQuery:
+    """Keep the trips under ``root`` current as fixes arrive (see :mod:`trailkit.plans.trip_store`)."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        trip_store.merge_fixes(batch.sparkSession, root, batch, str(batch_id))
+
+    return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now, processing_time)
 
 
 def device_sessions(stream: DataFrame, root: str, checkpoint: str, **kw) -> StreamingQuery:
