@@ -35,6 +35,21 @@ CELLS = 1 << 16
 #: Languages that a model can hold; of more labels, the most frequent ones are learned.
 MOST_LANGUAGES = 256
 UNKNOWN = "und"
+#: Bytes that the arrays over some texts may take, unless one text alone takes more.
+WORK_BYTES = 100 << 20
+
+
+def portions(texts: list[str], languages: int) -> Iterator[list[int]]:
+    """Deal texts into portions that take about ``WORK_BYTES``, long texts together; gives their places."""
+    most, held, waiting = WORK_BYTES // (48 + 8 * languages), 0, []
+    for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
+        if waiting and held + len(texts[i]) > most:
+            yield waiting
+            held, waiting = 0, []
+        waiting.append(i)
+        held += len(texts[i])
+    if waiting:
+        yield waiting
 
 
 class Letters:
@@ -58,7 +73,7 @@ class Letters:
         before = np.r_[np.uint32(0), self.code[:-1]][self.at]
         after = np.r_[self.code[1:], np.uint32(0)][self.at]
         mixed = (before * np.uint32(0x9E3779B1) ^ self.code[self.at] * np.uint32(0x85EBCA77) ^ after * np.uint32(0xC2B2AE3D)) * np.uint32(0x27D4EB2F)
-        self.cell = (mixed >> np.uint32(16)).astype(np.int64)
+        self.cell = (mixed >> np.uint32(16)).astype(np.uint16)
         self.text = np.searchsorted(self.start_of_text, self.at, "right") - 1  # the text of each letter
         #: Where words, the runs of letters, begin in ``at``; their texts, scripts and numbers of letters.
         self.word = np.flatnonzero(before == 0)
@@ -91,9 +106,10 @@ def learn(docs: DataFrame, smoothing: float = 0.1, least_share: float = 0.01) ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = {}
-        for batch in batches:
-            found = Letters(batch.column(0).to_pylist())
-            owner = np.array([place.get(x, -1) for x in batch.column(1).to_pylist()], np.int64)
+        rows = ((b.column(0).to_pylist(), b.column(1).to_pylist()) for b in batches)
+        for texts, langs, part in ((t, x, part) for t, x in rows for part in portions(t, 0)):
+            found = Letters([texts[i] for i in part])
+            owner = np.array([place.get(langs[i], -1) for i in part], np.int64)
             for lang in np.unique(owner[owner >= 0]).tolist():
                 own = total.setdefault(lang, np.zeros(width, np.int64))
                 own[:CELLS] += np.bincount(found.cell[owner[found.text] == lang], minlength=CELLS)
@@ -195,14 +211,11 @@ def identify(text: Column, model: Model, penalty: float = 20.0) -> Column:
     def labelled(texts):
         import pandas as pd
 
-        rows, waiting, held = [], [], 0
-        for one in texts:
-            waiting.append(one or "")
-            held += len(waiting[-1])
-            if held > 4_000_000:
-                rows += label(waiting)
-                waiting, held = [], 0
-        rows += label(waiting)
+        texts = [one or "" for one in texts]
+        rows = [None] * len(texts)
+        for part in portions(texts, len(model.languages)):
+            for i, row in zip(part, label([texts[i] for i in part])):
+                rows[i] = row
         return pd.DataFrame(rows, columns=["lang", "score", "spans"])
 
     if not model.languages:
