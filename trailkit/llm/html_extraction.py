@@ -9,7 +9,6 @@ of the sequence as article or not; Viterbi decoding picks the best one.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 from html import unescape
 from math import log2
 
@@ -100,7 +99,6 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, float]]:
     return found
 
 
-@lru_cache(100_000)
 def ancestor_features(stack: tuple) -> tuple[str, ...]:
     tags = {f"in {tag}" for tag, _ in stack}
     names = {f"named {name}" for _, names in stack for name in names}
@@ -111,15 +109,15 @@ def text_features(text: str, links: float) -> tuple[str, ...]:
     return (f"length {int(log2(len(text) + 1))}", f"links {round(2 * links)}", "stop" if text[-1] in ".!?…\"”" else "no stop")
 
 
-def scores(weight: dict[str, float], page: list, own: dict) -> list[float]:
+def scores(weight: dict[str, float], page: list, own: dict, known: dict | None = None) -> list[float]:
     """For each block, how much its features speak for the article.
 
-    ``own`` keeps the scores of ancestors, which pages of one site share.
+    ``own`` keeps the scores of ancestors, which pages of one site share. ``known`` has their features, if at hand.
     """
     get, out = weight.get, []
     for stack, text, links in page:
         if stack not in own:
-            own[stack] = sum(get(f, 0.0) for f in ancestor_features(stack)) + get("bias", 0.0)
+            own[stack] = sum(get(f, 0.0) for f in (known[stack] if known else ancestor_features(stack))) + get("bias", 0.0)
         out.append(own[stack] + sum(get(f, 0.0) for f in text_features(text, links)))
     return out
 
@@ -149,11 +147,12 @@ def train(pages: list[tuple[list, list[bool]]], epochs: int = 12, rate: float =
     weight: dict[str, float] = {}
     moves = np.zeros((2, 2))
     squares: dict[str, float] = {}
+    known = {stack: ancestor_features(stack) for page, _ in pages for stack, _, _ in page}
     for _ in range(epochs):
         for page, labels in pages:
             if not page:
                 continue
-            local = np.stack([np.zeros(len(page)), scores(weight, page, {})], axis=1)
+            local = np.stack([np.zeros(len(page)), scores(weight, page, {}, known)], axis=1)
             ahead, behind = np.zeros_like(local), np.zeros_like(local)
             before = np.zeros(2)
             for k in range(len(page)):
@@ -166,7 +165,7 @@ def train(pages: list[tuple[list, list[bool]]], epochs: int = 12, rate: float =
             truth = np.array(labels, float)
             for (stack, text, links), miss in zip(page, truth - chance):
                 if abs(miss) > 1e-3:
-                    for f in (*ancestor_features(stack), *text_features(text, links), "bias"):
+                    for f in (*known[stack], *text_features(text, links), "bias"):
                         squares[f] = squares.get(f, 1e-2) + miss * miss
                         weight[f] = weight.get(f, 0.0) * (1 - decay) + rate * miss / squares[f] ** 0.5
             step = np.zeros((2, 2))

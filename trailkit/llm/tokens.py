@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from functools import cache
 
 import numpy as np
 
@@ -19,16 +18,19 @@ def byte_of_sign() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
-@cache
 def encoding(path: str):
-    """The encoding of the vocabulary at ``path``, kept by each Python worker."""
+    """The encoding of the vocabulary at ``path``. Each Python worker keeps it in tiktoken's own table of encodings."""
     import tiktoken
+    from tiktoken.registry import ENCODINGS
 
+    if path in ENCODINGS:
+        return ENCODINGS[path]
     with open(path, encoding="utf-8") as file:
         found = json.load(file)
     signs, added = byte_of_sign(), {t["content"]: t["id"] for t in found["added_tokens"]}
     ranks = {bytes(signs[c] for c in token): rank for token, rank in found["model"]["vocab"].items() if rank not in added.values()}
-    return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
+    ENCODINGS[path] = tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
+    return ENCODINGS[path]
 
 
 def encode(path: str, text: str) -> list[int]:
