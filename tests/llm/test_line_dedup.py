@@ -7,9 +7,12 @@ from trailkit.llm import line_dedup
 
 
 def plain_dedup(texts, min_words):
-    """All runs of lines with enough words that stand at an earlier place too, by comparison."""
+    """All runs of lines with enough words that stand at an earlier place too, by comparison.
+
+    A run's first copy stays whole: of a later copy that overlaps it, only the lines beyond it go.
+    """
     seen, out = {}, []
-    for text in texts:
+    for doc, text in enumerate(texts):
         if text is None:
             out.append(None)
             continue
@@ -21,8 +24,9 @@ def plain_dedup(texts, min_words):
                 run = tuple(lines[i] for i in filled[a : b + 1])
                 if sum(len(x.split()) for x in run) >= min_words:
                     if run in seen:
-                        gone.update(range(filled[a], filled[b] + 1))
-                    seen.setdefault(run, True)
+                        where, end = seen[run]
+                        gone.update(i for i in range(filled[a], filled[b] + 1) if where != doc or i > end)
+                    seen.setdefault(run, (doc, filled[b]))
         out.append("\n".join(x for i, x in enumerate(lines) if i not in gone))
     return out
 
@@ -38,6 +42,12 @@ def test_kept_lines_match_brute_force(spark, min_words):
     assert {r.doc_id: r.text for r in rows} == dict(enumerate(plain_dedup(texts, min_words)))
 
 
+def test_the_first_copy_stays_whole_where_repeats_overlap(spark):
+    line = "ten plain words that fill one line of this text"
+    found = line_dedup.drop_repeated_lines(documents(spark, ["\n".join([line] * 5), line + "\n" + line]), 20).collect()
+    assert {r.doc_id: (r.text, r.n_removed_lines) for r in found} == {0: (line + "\n" + line, 3), 1: ("", 2)}
+
+
 def test_exact_copies_lose_all_lines_but_the_first(spark):
     texts = corpus(6)
     rows = {r.doc_id: r for r in line_dedup.drop_repeated_lines(documents(spark, texts)).collect()}

@@ -37,10 +37,26 @@ def test_counts_follow_edits(spark):
     assert longest.n_encoded < 12_000
 
 
+def tree_of(text, count):
+    return token_counts.Tree.of([(len(part), count(part)) for part in token_counts.segments(text)])
+
+
+def test_a_growing_text_is_never_encoded_whole():
+    """Made-up text, appended to an empty one and then inserted at any place."""
+    rng = random.Random(4)
+    count = lambda part: len(token_ids(tokenizer_path(), part))
+    text, tree = "", tree_of("", count)
+    for k in range(300):
+        at = len(text) if k < 200 else rng.randint(0, len(text))
+        text, encoded = tree.edit(text, at, at, " some made-up words" * 30, count)
+        assert encoded <= 5 * token_counts.SEGMENT
+    assert tree.tokens[1] == count(text) and tree.chars[1] == len(text) > 150_000
+
+
 def test_a_small_edit_encodes_little():
     text = "some plain words " * 9000
     count = lambda part: len(token_ids(tokenizer_path(), part))
-    tree = token_counts.Tree.of(token_counts.segments(text), count)
+    tree = tree_of(text, count)
     text, encoded = tree.edit(text, 70_000, 70_003, "new", count)
     assert tree.tokens[1] == count(text) and tree.chars[1] == len(text)
     assert encoded <= 3 * token_counts.SEGMENT
@@ -61,7 +77,7 @@ def test_strings_of_added_tokens():
         assert token_ids(tokenizer_path(), text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
     count = lambda part: len(token_ids(tokenizer_path(), part))
     text = "some plain words " * 200 + "<|endof|>" + " and more words" * 200
-    tree = token_counts.Tree.of(token_counts.segments(text), count)
+    tree = tree_of(text, count)
     at = text.index("|>")
     text, _ = tree.edit(text, at, at, "text", count)
     assert mark in text and tree.tokens[1] == plain_count(tokenizer, text)

@@ -10,6 +10,8 @@ from trailkit.sources.tables import job_dir
 #: Word separators: the ASCII blanks. Everything else belongs to a word.
 BLANKS = " \t\n\x0b\f\r"
 WORD_SPLIT = r"[\x20\x09-\x0D]+"
+#: Holds the columns of a table that a step does not use.
+OTHERS = "other_columns"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -23,6 +25,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and one column with all others, whose names then clash with none that a step adds."""
+    others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(True).alias("row"), *others).alias(OTHERS))
+
+
+def unpacked(df: DataFrame, columns: list[str], added: tuple[str, ...] = ()) -> DataFrame:
+    """The table of :func:`packed` with its former ``columns``, then those in ``added``, which replace equal names."""
+    own = {"doc_id", "text"} & set(df.columns)
+    back = [F.col(c) if c in own else F.col(OTHERS)[f"c{i}"].alias(c)
+            for i, c in enumerate(columns) if c not in added and (c in own or c not in ("doc_id", "text"))]
+    return df.select(*back, *added)
+
+
 def words(text: Column) -> Column:
     """The words of a text; NULL and blank texts have none."""
     parts = F.split(F.coalesce(text, F.lit("")), WORD_SPLIT)

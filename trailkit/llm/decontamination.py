@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailkit.llm.common import stored
+from trailkit.llm.common import packed, stored, unpacked
 from trailkit.llm.rolling import BLOCK, Substrings, mix
 
 #: Text of items (bytes) sent to the executors at once; larger sets take more passes.
@@ -126,4 +126,4 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, shingle: int = 5, thres
     keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("key")).alias("doc_id"), "text")
     found = find_items(keyed, items, shingle, threshold).select("doc_id.*").distinct().toDF("found_id", "found_key")
     same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.xxhash64("text") == F.col("found_key"))
-    return docs.join(found, same, "left_anti")
+    return unpacked(packed(docs).join(found, same, "left_anti"), docs.columns)

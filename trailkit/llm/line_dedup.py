@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailkit.llm.common import stored
+from trailkit.llm.common import packed, stored, unpacked
 
 DOC = ["doc_id", "key"]
 
@@ -71,12 +71,18 @@ def shortest_runs(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """For each document, the sorted numbers of its lines that lie in a later copy of a run."""
+    """For each document, the sorted numbers of its lines that lie in a later copy of a run.
+
+    Where a copy overlaps the run's first one, as when a line is repeated many times, the lines of
+    the first stay.
+    """
     runs = stored(shortest_runs(docs, min_words), "line-runs")
-    place = F.struct(F.col("doc_id").isNotNull().alias("named"), *DOC, "line")
+    place = F.struct(F.col("doc_id").isNotNull().alias("named"), *DOC, "line", "last")
     firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("other")).where("first <> other")
     later = runs.join(firsts, "run").where(place > F.col("first"))
-    return (later.select(*DOC, F.explode(F.sequence("line", "last")).alias("line")).groupBy(*DOC)
+    same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("key") == F.col("first.key"))
+    begin = F.when(same, F.greatest("line", F.col("first.last") + 1)).otherwise(F.col("line"))
+    return (later.select(*DOC, F.explode(F.sequence(begin, "last")).alias("line")).groupBy(*DOC)
             .agg(F.sort_array(F.collect_set("line")).alias("gone")))
 
 
@@ -91,14 +97,16 @@ def without(items: Column, gone: Column) -> Column:
 def drop_repeated_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """Delete from each text the later copies of line runs of at least ``min_words`` words.
 
-    The copy in the smallest ``doc_id`` stays, and within a document the first. Blank lines do not
+    The copy in the smallest ``doc_id`` stays, and within a document the first, which stays whole where
+    later ones overlap it. Blank lines do not
     interrupt a run and go with it. Rows equal in ``doc_id`` and text count as one document. Adds
-    ``n_removed_lines``; a text of which nothing is left becomes empty, and NULL stays NULL.
+    ``n_removed_lines``, in place of any column of that name; a text of which nothing is left becomes
+    empty, and NULL stays NULL.
     """
     found = repeated_lines(docs, min_words).toDF("found_id", "found_key", "gone")
     same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.xxhash64("text") == F.col("found_key"))
     left = F.array_join(without(F.split("text", "\n"), F.col("gone")), "\n")
-    return (docs.join(found.hint("shuffle_hash"), same, "left")
-            .withColumns({"text": F.when(F.col("gone").isNull(), F.col("text")).otherwise(left),
-                          "n_removed_lines": F.coalesce(F.size("gone"), F.lit(0)).cast("long")})
-            .drop("found_id", "found_key", "gone"))
+    cleaned = (packed(docs).join(found.hint("shuffle_hash"), same, "left")
+               .withColumns({"text": F.when(F.col("gone").isNull(), F.col("text")).otherwise(left),
+                             "n_removed_lines": F.coalesce(F.size("gone"), F.lit(0)).cast("long")}))
+    return unpacked(cleaned, docs.columns, ("n_removed_lines",))

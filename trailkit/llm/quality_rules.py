@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailkit.llm.common import stored, words
+from trailkit.llm.common import packed, stored, unpacked, words
 
 #: Thresholds tried for each statistic, most rules in a list, most conditions in a rule.
 BINS, MOST_RULES, MOST_CONDITIONS = 32, 8, 4
@@ -184,11 +184,13 @@ def judge(docs: DataFrame, labels: DataFrame, keep_text: bool = True) -> DataFra
 
     ``labels`` has ``doc_id`` and ``quality`` (0 is bad). Texts of under 10 words, and those with over a
     fifth of their words in repeated runs, fail at once; the learned rules judge the others.
-    Without ``keep_text`` the result has no texts, which saves storing them.
+    Without ``keep_text`` the result has no texts, which saves storing them. Columns of ``docs`` with the
+    names of added ones are replaced.
     """
     base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    measured = statistics(docs).withColumn("base_failed", base)
+    measured = statistics(packed(docs)).withColumn("base_failed", base)
     measured = stored(measured if keep_text else measured.drop("text"), "document-statistics")
     wanted = labels.where("quality is not null").groupBy("doc_id").agg((F.min("quality") == 0).alias("bad"))
-    rules = learn(measured.drop("bad", "prune").where(~F.col("base_failed")).join(wanted, "doc_id"))
-    return measured.withColumn("rule", verdict(rules)).withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
+    rules = learn(measured.drop("other_columns").where(~F.col("base_failed")).join(wanted, "doc_id"))
+    judged = measured.withColumn("rule", verdict(rules)).withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
+    return unpacked(judged, docs.columns, tuple(c for c in judged.columns if c not in ("doc_id", "text", "other_columns")))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailkit.llm.common import in_block_pairs, stored
+from trailkit.llm.common import in_block_pairs, packed, stored, unpacked
 from trailkit.llm.components import components
 
 SEED = 42
@@ -208,4 +208,4 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -
     kept = (near_duplicates(docs, shingle, distance).where("first")
             .select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct())
     same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_key"))
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return unpacked(packed(docs).join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"]), docs.columns)

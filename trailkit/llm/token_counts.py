@@ -25,12 +25,11 @@ def safe(text: str, at: int) -> bool:
     return 0 < at < len(text) - 1 and text[at] == " " and not text[at - 1].isspace() and not text[at + 1].isspace()
 
 
-def segments(text: str, most: int | None = None) -> list[str]:
-    """Cut a text into segments, at most ``most`` if given; blank runs and long words are not cut."""
-    size = max(SEGMENT, -(-len(text) // most)) if most else SEGMENT
+def segments(text: str) -> list[str]:
+    """Cut a text into segments; blank runs and long words are not cut."""
     found, start = [], 0
-    while most is None or len(found) < most - 1:
-        at = text.find(" ", start + size)
+    while True:
+        at = text.find(" ", start + SEGMENT)
         while at > 0 and not safe(text, at):
             at = text.find(" ", at + 1)
         if at < 0:
@@ -48,12 +47,13 @@ class Tree:
         self.leaves = len(chars) // 2
 
     @classmethod
-    def of(cls, parts: list[str], count) -> Tree:
-        leaves = 1 << (len(parts) - 1).bit_length()
-        tree = cls([0] * 2 * leaves, [0] * 2 * leaves)
-        for k, part in enumerate(parts):
-            tree.chars[leaves + k], tree.tokens[leaves + k] = len(part), count(part)
-        for node in range(leaves - 1, 0, -1):
+    def of(cls, leaves: list[tuple[int, int]]) -> Tree:
+        """A tree over the characters and tokens of each leaf."""
+        size = 1 << (len(leaves) - 1).bit_length()
+        spare = [(0, 0)] * (size - len(leaves))
+        chars, tokens = ([0] * size + list(column) for column in zip(*leaves, *spare))
+        tree = cls(chars, tokens)
+        for node in range(size - 1, 0, -1):
             tree.add_up(node)
         return tree
 
@@ -71,6 +71,13 @@ class Tree:
                 node += 1
         return node - self.leaves, start
 
+    def splice(self, first: int, last: int, new: list[tuple[int, int]]) -> None:
+        """Put ``new`` leaves in the place of some; the others keep their counts, and empty ones go."""
+        have = list(zip(self.chars[self.leaves :], self.tokens[self.leaves :]))
+        leaves = [leaf for leaf in have[:first] if leaf[0]] + new + [leaf for leaf in have[last + 1 :] if leaf[0]]
+        tree = Tree.of(leaves)
+        self.chars, self.tokens, self.leaves = tree.chars, tree.tokens, tree.leaves
+
     def edit(self, text: str, start: int, end: int, new: str, count) -> tuple[str, int]:
         """Replace ``text[start:end]`` by ``new``; returns the text and how much was encoded."""
         start = min(max(start, 0), len(text))
@@ -87,7 +94,10 @@ class Tree:
             last += 1
             right += self.chars[self.leaves + last]
         region = text[left : right + grown]
-        parts = segments(region, last - first + 1)
+        parts = segments(region)
+        if len(parts) > last - first + 1:
+            self.splice(first, last, [(len(part), count(part)) for part in parts])
+            return text, len(region)
         for k in range(first, last + 1):
             part = parts[k - first] if k - first < len(parts) else ""
             self.chars[self.leaves + k], self.tokens[self.leaves + k] = len(part), count(part) if part else 0
@@ -104,7 +114,7 @@ def count_tokens(text: Column, tokenizer: str) -> Column:
 
     @F.pandas_udf(TREE)
     def build(texts: pd.Series) -> pd.DataFrame:
-        trees = [Tree.of(segments(text or ""), lambda part: len(encode(tokenizer, part))) for text in texts]
+        trees = [Tree.of([(len(part), len(encode(tokenizer, part))) for part in segments(text or "")]) for text in texts]
         return pd.DataFrame({"chars": [t.chars for t in trees], "tokens": [t.tokens for t in trees]})
 
     return build(text)
@@ -141,6 +151,6 @@ def apply_edits(counted: DataFrame, tokenizer: str) -> DataFrame:
             out.append((text, {"chars": tree.chars, "tokens": tree.tokens}, encoded))
         return pd.DataFrame(out, columns=["text", "tree", "encoded"])
 
-    return (counted.withColumn("updated", update("text", "tree", "edits"))
-            .withColumns({"text": F.col("updated.text"), "tree": F.col("updated.tree"), "n_encoded": F.col("updated.encoded")})
-            .withColumn("n_tokens", total("tree")).drop("updated", "edits"))
+    return (counted.withColumn("edits", update("text", "tree", "edits"))
+            .withColumns({"text": F.col("edits.text"), "tree": F.col("edits.tree"), "n_encoded": F.col("edits.encoded")})
+            .withColumn("n_tokens", total("tree")).drop("edits"))
