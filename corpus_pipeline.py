@@ -9,22 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trailkit.llm import decontamination, line_dedup, packing, quality_rules, simhash
-from trailkit.llm.common import stored
+from trailkit.llm.common import packed, stored, unpacked
 from trailkit.llm.jobs import tokenizer_path
 from trailkit.sources.tables import read_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    judged = quality_rules.judge(docs, read_table(spark, source_dir, "labels"))
-    return judged.where("kept").select(*docs.columns)
+    judged = quality_rules.judge(packed(docs), read_table(spark, source_dir, "labels"))
+    return unpacked(judged.where("kept"), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Delete later copies of line runs, and the documents of which nothing is left."""
-    found = line_dedup.drop_repeated_lines(docs)
+    found = line_dedup.drop_repeated_lines(packed(docs))
     emptied = r"n_removed_lines > 0 and not text rlike '[^\\x20\\x09-\\x0D]'"
-    return found.where(f"not coalesce({emptied}, false)").select(*docs.columns)
+    return unpacked(found.where(f"not coalesce({emptied}, false)"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
