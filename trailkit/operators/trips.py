@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trailkit import schemas
 from trailkit.functions.geodesic import geodesic_m, line_length_m, travel_in_box
+from trailkit.functions.mapgrid import map_line
 from trailkit.functions.timefn import epoch_seconds_double, seconds_between
 
 DEVICE = "device_id"
@@ -360,3 +361,12 @@ def trip_stops(trips: DataFrame) -> DataFrame:
         F.col("prev_end_lon").alias("lon"), F.col("prev_end_lat").alias("lat"),
         geodesic_m("prev_end_lon", "prev_end_lat", "start_lon", "start_lat").alias("moved_m"),
     )
+
+
+def map_lines(trips: DataFrame, limit_m: float) -> DataFrame:
+    """Trip lines in UTM zone 32, without the vertices that lie within ``limit_m`` of the line left.
+
+    Vertices outside the grid are left out, and trips without any other. ``n_vertices`` counts those before thinning.
+    """
+    lines = trips.select(*KEY, map_line(F.col("geom"), limit_m).alias("map")).where(F.col("map.n") > 0)
+    return lines.select(*KEY, F.col("map.n").alias("n_vertices"), F.arrays_zip("map.x", "map.y").cast("array<struct<x:double,y:double>>").alias("line"))

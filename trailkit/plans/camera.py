@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailkit import schemas
-from trailkit.operators import approx, camera, tracks
+from trailkit.operators import approx, camera, encounters, tracks
 from trailkit.sources.calib import read_control_points as parse_control_points
 from trailkit.sources.calib import read_extents
 from trailkit.sources.tables import job_database, read_table
@@ -105,9 +105,9 @@ def detection_tracks(spark: SparkSession, source_dir: str) -> DataFrame:
     return camera.detection_tracks(geo)
 
 
-def _located(spark: SparkSession, source_dir: str) -> DataFrame:
+def _located(spark: SparkSession, source_dir: str, table: str = "detections") -> DataFrame:
     """The good detections of tracked objects, with their map positions where the camera has a model."""
-    good, _ = camera.validate_detections(_detections(spark, source_dir), _cameras(spark, source_dir))
+    good, _ = camera.validate_detections(read_table(spark, source_dir, table, schemas.DETECTIONS), _cameras(spark, source_dir))
     return camera.pixels_to_world(good.where(F.col("track_id").isNotNull()), _models(spark, source_dir))
 
 
@@ -127,6 +127,12 @@ def zone_turning_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return tracks.turning_counts(zone_visits(spark, source_dir))
 
 
+def track_logger_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which logger car does each track of the busy recordings show?"""
+    fixes = read_table(spark, source_dir, "probe_fixes", schemas.PROBE_FIXES)
+    return encounters.logger_matches(_located(spark, source_dir, "peak_detections"), fixes)
+
+
 def control_point_crossval(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where a model fitted without it puts each control point, and how far that is from its mark."""
     return camera.cross_validate(_pairs(spark, source_dir))

@@ -272,6 +272,11 @@ def cell_speed_map(spark: SparkSession, source_dir: str) -> DataFrame:
     return positions.cell_speeds(trusted, positions.stop_points(fixes))
 
 
+def trip_map_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every trip as a light line on the cameras' map grid, within 10 m of its fixes."""
+    return trips.map_lines(_trips(spark, source_dir), 10)
+
+
 # --- reports -------------------------------------------------------------------------
 
 def device_daily_coverage(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -75,6 +75,15 @@ DETECTIONS = StructType([
 ])
 DETECTION_COLUMNS = [f.name for f in DETECTIONS.fields]
 
+PROBE_FIXES = StructType([
+    StructField("fix_id", LongType()),
+    StructField("device_id", StringType()),
+    StructField("datetime", TimestampNTZType()),
+    StructField("lon", DoubleType()),
+    StructField("lat", DoubleType()),
+    StructField("hdop", DoubleType()),
+])
+
 CAMERAS = StructType([
     StructField("camera_id", LongType()),
     StructField("site_code", StringType()),
