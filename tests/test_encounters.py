@@ -1,4 +1,4 @@
-"""Loggers matched to camera tracks, against a plain comparison of every pass with every device."""
+"""Loggers matched to camera tracks and crossing paths, against a plain comparison of every pair."""
 
 from collections import defaultdict
 from datetime import datetime
@@ -8,6 +8,7 @@ import pytest
 
 from tests.test_tracks import plain_passes
 from trailkit.functions.mapgrid import to_utm
+from trailkit.operators import encounters
 from trailkit.plans import camera
 
 
@@ -51,3 +52,56 @@ def test_logger_matches(spark, folder, request):
     found = {tuple(r)[:3]: tuple(r)[3:] for r in rows.collect()}
     assert {k: v[:2] for k, v in found.items()} == {k: (device, n) for k, (_, device, n) in expected.items()}
     assert len(found) > 3 and all(abs(found[k][2] - v[0]) < 1e-6 for k, v in expected.items())
+
+
+def plain_pet(p, q):
+    """Least time between two tracks at a crossing of their paths, signed; inf if they have none within reach."""
+    (t, x, y), (s, v, w) = p, q
+    ux, uy, vx, vy = np.diff(x)[:, None], np.diff(y)[:, None], np.diff(v)[None], np.diff(w)[None]
+    ox, oy = v[None, :-1] - x[:-1, None], w[None, :-1] - y[:-1, None]
+    with np.errstate(all="ignore"):
+        turn = ux * vy - uy * vx
+        a, b = (ox * vy - oy * vx) / turn, (ox * uy - oy * ux) / turn
+        hit = (turn != 0) & (a >= 0) & (a <= 1) & (b >= 0) & (b <= 1)
+        lead = (s[None, :-1] + b * np.diff(s)[None]) - (t[:-1, None] + a * np.diff(t)[:, None])
+    return min(lead[hit], key=abs, default=np.inf)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_conflicts(spark, folder, request):
+    folder = request.getfixturevalue(folder)
+    tracks = sorted(plain_tracks(spark, folder).items())
+    expected = {}
+    for i, (k, p) in enumerate(tracks):
+        for m, q in tracks[i + 1 :]:
+            if k[0] != m[0] or p[0][0] > q[0][-1] + 5 or q[0][0] > p[0][-1] + 5:
+                continue
+            (ax, ay), (bx, by) = ((r[1][-1] - r[1][0], r[2][-1] - r[2][0]) for r in (p, q))
+            if not (ax or ay) or not (bx or by) or np.degrees(np.arctan2(abs(ax * by - ay * bx), abs(ax * bx + ay * by))) < 30:
+                continue
+            lead = plain_pet(p, q)
+            if abs(lead) <= 5:
+                expected[(k[0], *k[1:], *m[1:]) if lead >= 0 else (k[0], *m[1:], *k[1:])] = abs(lead)
+    rows = camera.track_conflicts(spark, folder)
+    assert rows.columns == ["camera_id", "first_track_id", "first_start", "second_track_id", "second_start", "pet_s"]
+    found = {tuple(r)[:5]: r.pet_s for r in rows.collect()}
+    assert found.keys() == expected.keys() and len(found) > 3
+    assert all(abs(found[k] - v) < 1e-5 for k, v in expected.items())
+
+
+def test_time_between_two_pieces(spark):
+    """Invented pieces: (t0, t1, x0, y0, x1, y1) in seconds and metres, and the expected lead."""
+    cases = [
+        ((0, 2, 0, 0, 2, 0), (3, 5, 1, -1, 1, 1), 3.0),  # crossing
+        ((0, 2, 0, 0, 2, 0), (3, 5, 2, 0, 2, 2), 1.0),  # meeting at an end
+        ((0, 9, 1, 0, 1, 0), (3, 5, 0, 0, 2, 0), 0.0),  # one stands while the other passes
+        ((6, 9, 1, 0, 1, 0), (3, 5, 0, 0, 2, 0), -2.0),
+        ((0, 1, 1, 1, 1, 1), (4, 5, 1, 1, 1, 1), 3.0),  # both stand
+        ((0, 4, 0, 0, 4, 0), (0, 4, 4, 0, 0, 0), 0.0),  # head on
+        ((0, 4, 0, 0, 4, 0), (1, 5, 0, 0, 4, 0), 1.0),  # one behind the other
+        ((0, 4, 0, 0, 4, 0), (0, 4, 0, 1, 4, 1), None), ((0, 4, 0, 0, 4, 0), (0, 4, 5, 0, 9, 0), None), ((0, 1, 0, 0, 1, 0), (0, 1, 5, -1, 5, 1), None),
+    ]
+    piece = "struct<t0: long, t1: long, x0: double, y0: double, x1: double, y1: double>"
+    rows = [tuple((p[0] * encounters.SECOND, p[1] * encounters.SECOND, *map(float, p[2:])) for p in case[:2]) for case in cases]
+    found = [r[0] for r in spark.createDataFrame(rows, f"a {piece}, b {piece}").coalesce(1).select(encounters.lead("a", "b")).collect()]
+    assert found == [case[2] for case in cases]

@@ -133,6 +133,11 @@ def track_logger_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     return encounters.logger_matches(_located(spark, source_dir, "peak_detections"), fixes)
 
 
+def track_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Near misses: tracked objects whose paths cross within 5 seconds of each other."""
+    return encounters.conflicts(_located(spark, source_dir, "peak_detections"))
+
+
 def control_point_crossval(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where a model fitted without it puts each control point, and how far that is from its mark."""
     return camera.cross_validate(_pairs(spark, source_dir))
