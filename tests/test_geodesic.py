@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from trailkit.functions import geodesic
 from trailkit.functions.geodesic import geodesic_m, polyline_lengths, vincenty_m
 
 KNOWN = [
@@ -56,6 +57,17 @@ def test_polyline_lengths_with_z():
     assert pd.isna(flat[2]) and pd.isna(with_z[2])
 
 
+def test_long_lines_are_measured_in_pieces(monkeypatch):
+    """The memory for a line's length must not grow with the line."""
+    rng = np.random.default_rng(2)
+    xs, ys = (pd.Series([at + rng.normal(0, 1e-3, n) for n in (300_000, 3, 1, 70_000)]) for at in (10, 56))
+    want = [vincenty_m(x[:-1], y[:-1], x[1:], y[1:]).sum() for x, y in zip(xs, ys)]
+    sizes = []
+    monkeypatch.setattr(geodesic, "vincenty_m", lambda *points: sizes.append(len(points[0])) or vincenty_m(*points))
+    assert polyline_lengths(xs, ys).tolist() == pytest.approx(want, rel=1e-12)
+    assert max(sizes) < 150_000
+
+
 @pytest.mark.parametrize("start, end, metres", [
     ((0, 0), (180, 0), 20003931.459), ((0, 0), (179.5, 0.5), 19936288.579), ((0, 0), (179.7, 0.5), 19944127.421),
     ((10, 90), (50, -90), 20003931.459), ((-30, 40), (150, -40), 20003931.459)])

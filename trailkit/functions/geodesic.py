@@ -23,6 +23,8 @@ _TOL = 1e-12
 _MAX_ITER = 200
 # Central angle (rad) from which a pair counts as nearly antipodal.
 _FAR = 3.1
+# Most vertices of lines measured at once; longer lines are measured in pieces.
+BLOCK = 1 << 16
 
 
 def vincenty_m(lon1, lat1, lon2, lat2) -> np.ndarray:
@@ -138,33 +140,40 @@ def _flatten(arrays: pd.Series):
     return vals, lens
 
 
+def _pieces(lens: np.ndarray):
+    """Rows cut into pieces of at most ``BLOCK`` steps, in lists of about as many: (row, first vertex, end)."""
+    batch, size = [], 0
+    for row in np.flatnonzero(lens > 1):
+        for start in range(0, lens[row] - 1, BLOCK):
+            end = min(start + BLOCK + 1, lens[row])  # the next piece starts with this one's last vertex
+            batch.append((row, start, end))
+            size += end - start
+            if size >= BLOCK:
+                yield batch
+                batch, size = [], 0
+    if batch:
+        yield batch
+
+
 def polyline_lengths(xs: pd.Series, ys: pd.Series, zs: pd.Series | None = None) -> pd.Series:
     """Per row, the sum of geodesic segment lengths of a vertex list.
 
     With ``zs``, each segment counts ``sqrt(d^2 + dz^2)``. Empty or NULL lists give NULL,
-    one vertex gives 0.
+    one vertex gives 0. However long the lines are, few vertices are worked on at once.
     """
-    x, lens = _flatten(xs)
-    y, _ = _flatten(ys)
-    n = len(lens)
-    out = np.full(n, np.nan)
-    has = lens > 0
-    out[has] = 0.0
-    if len(x) > 1:
-        seg = vincenty_m(x[:-1], y[:-1], x[1:], y[1:])
-        if zs is not None:
-            z, _ = _flatten(zs)
-            seg = np.sqrt(seg * seg + (z[1:] - z[:-1]) ** 2)
-        # Segment i joins vertex i and i+1; it belongs to a row only if both are in it.
-        owner = np.repeat(np.arange(n), lens)
-        same = owner[:-1] == owner[1:]
-        seg = np.where(same, seg, 0.0)
-        bad = same & ~np.isfinite(seg)
-        seg = np.where(np.isfinite(seg), seg, 0.0)
-        sums = np.bincount(owner[:-1], weights=seg, minlength=n)
-        badrows = np.bincount(owner[:-1], weights=bad.astype(np.float64), minlength=n) > 0
-        out[has] = sums[has]
-        out[badrows] = np.nan
+    axes = [s.to_numpy() for s in (xs, ys, zs) if s is not None]
+    lens = np.fromiter((0 if a is None else len(a) for a in axes[0]), dtype=np.int64, count=len(xs))
+    out = np.where(lens > 0, 0.0, np.nan)
+    for pieces in _pieces(lens):
+        x, y, *z = (np.concatenate([np.asarray(axis[row][start:end], dtype=np.float64) for row, start, end in pieces]) for axis in axes)
+        owner = np.repeat(np.arange(len(pieces)), [end - start for _, start, end in pieces])
+        # Segment i joins vertex i and i+1; it counts only if both are in one piece.
+        first = np.flatnonzero(owner[:-1] == owner[1:])
+        seg = vincenty_m(x[first], y[first], x[first + 1], y[first + 1])
+        if z:
+            seg = np.sqrt(seg * seg + (z[0][first + 1] - z[0][first]) ** 2)
+        sums = np.bincount(owner[first], weights=seg, minlength=len(pieces))
+        np.add.at(out, [row for row, _, _ in pieces], sums)
     return _nan_to_null(out)
 
 
