@@ -108,6 +108,17 @@ def test_stops_in_parts_equal_stops_at_once():
         assert got == want
 
 
+def test_search_for_stops_compares_few_fixes(monkeypatch):
+    """An invented device that reports every second and rests for long: the work must not grow with its rate."""
+    n, compared = 5000, []
+    lon = 10 + np.where(np.arange(n) % 2500 < 1500, 0.0, np.arange(n) * 2e-4)
+    near = positions.within
+    monkeypatch.setattr(positions, "within", lambda *a: compared.append(np.broadcast(*a[:4]).size) or near(*a))
+    stops, _ = positions.scan_stops(np.arange(n) * 1_000_000, lon, np.full(n, 56.0), [], True, 50, 300_000_000)
+    assert [stop[4] for stop in stops] == [1500, 1500]
+    assert sum(compared) < 10 * n
+
+
 def test_nearness_equals_the_exact_distance():
     rng = np.random.default_rng(1)
     lon, lat = rng.uniform(-180, 180, 5000), rng.uniform(-90, 90, 5000)

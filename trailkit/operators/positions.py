@@ -5,6 +5,9 @@ All scans go through a device's fixes in time order and divide busy devices amon
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -17,6 +20,8 @@ from trailkit.operators.trips import DEVICE, dedupe_fixes, grid_cell
 
 TIME = "datetime"
 NO_POSITION, JUMP = "no_position", "jump"
+# More metres than a degree of longitude or latitude has anywhere.
+MOST_M_PER_DEGREE = 111_800
 
 
 def timed_fixes(fixes: DataFrame) -> DataFrame:
@@ -41,7 +46,10 @@ def tag_position_faults(fixes: DataFrame, min_jump_m: float = 300, max_kmh: floa
     ordered = with_previous(fixes.withColumn("_usable", usable), [DEVICE, "_usable"], [TIME], ["lon", "lat", TIME], next_prefix="next_")
 
     def too_far(side: str) -> Column:
-        metres = geodesic_m("lon", "lat", f"{side}_lon", f"{side}_lat")
+        # No way is longer than the one along a meridian and the equator: most fixes need no exact distance.
+        bound = (F.abs(F.col("lon") - F.col(f"{side}_lon")) + F.abs(F.col("lat") - F.col(f"{side}_lat"))) * MOST_M_PER_DEGREE
+        lon = F.when(bound > min_jump_m, F.col("lon"))
+        metres = geodesic_m(lon, "lat", f"{side}_lon", f"{side}_lat")
         seconds = F.abs(seconds_between(f"{side}_{TIME}", TIME)).cast("double")
         return F.coalesce((metres > min_jump_m) & (metres * 3.6 > seconds * max_kmh), F.lit(False))
 
@@ -61,27 +69,28 @@ def within(lon1, lat1, lon2, lat2, radius_m: float) -> np.ndarray:
     north = np.radians(lat2 - lat1) * WGS84_A * (1 - e2) / bend**3
     metres = np.hypot(east, north)
     near = metres <= radius_m
-    unsure = (np.abs(metres - radius_m) < 0.01 * radius_m + 1e-6) | (np.abs(lat1) > 85) | (radius_m > 10_000)
+    # The plane's error grows with the distance: below 0.002 % at 50 m.
+    unsure = (np.abs(metres - radius_m) < min(0.01, 1e-5 + 2e-6 * radius_m) * radius_m + 1e-6) | (np.abs(lat1) > 85) | (radius_m > 10_000)
     if unsure.any():
         at = [np.broadcast_to(c, metres.shape)[unsure] for c in (lon1, lat1, lon2, lat2)]
         near[unsure] = vincenty_m(*at) <= radius_m
     return near
 
 
-def _openings(t, lon, lat, radius_m: float, min_us: int) -> np.ndarray:
-    """Whether a stop could begin at each fix: 1 yes, 0 no, 2 open, as all fixes to the last one are near."""
-    found = np.zeros(len(t), np.int8)
-    first, step = np.arange(len(t)), 0
-    while len(first):
-        step += 1
-        beyond = first + step >= len(t)
-        found[first[beyond]] = 2
-        first = first[~beyond]
-        first = first[within(lon[first], lat[first], lon[first + step], lat[first + step], radius_m)]
-        long = t[first + step] - t[first] > min_us
-        found[first[long]] = 1
-        first = first[~long]
-    return found
+def _may_open(t, lon, lat, radius_m: float, min_us: int) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a stop may begin at each fix, and the fix up to which all must be near for that.
+
+    That is the first one over ``min_us`` later; the number of fixes if there is none. Only a few fixes on the way
+    are looked at, which settles most of a drive.
+    """
+    until = np.searchsorted(t, t + min_us, side="right")
+    first = np.arange(len(t))
+    for share in (1, 0.5, 0.25, 0.75):
+        probe = first + ((np.minimum(until[first], len(t) - 1) - first) * share).astype(np.int64)
+        first = first[within(lon[first], lat[first], lon[probe], lat[probe], radius_m)]
+    may = np.zeros(len(t), bool)
+    may[first] = True
+    return may, until
 
 
 def _leaves(lon, lat, at: int, lon0: float, lat0: float, radius_m: float) -> int:
@@ -112,13 +121,19 @@ def scan_stops(t, lon, lat, before: list[float], last: bool, radius_m: float, mi
         if at == len(t) and not last:
             return stops, [came, lon0, lat0, stop[1], stop[4]]
         stops.append(stop)
-    state = _openings(t, lon, lat, radius_m, min_us)
-    starts = np.flatnonzero(state)
-    while (k := np.searchsorted(starts, at)) < len(starts):
-        i = int(starts[k])
-        if state[i] == 2:  # too short so far, and so are all stops that begin later
-            return stops, [] if last else [-1, *np.stack([t[i:], lon[i:], lat[i:]], axis=1).ravel().tolist()]
+    may, until = _may_open(t, lon, lat, radius_m, min_us)
+    while at < len(t):
+        i = at + int(may[at:].argmax())
+        if not may[i]:
+            break
         at = _leaves(lon, lat, i + 1, lon[i], lat[i], radius_m)
+        if at <= until[i] and at < len(t):  # left too early, and so do the fixes between that are as far from this one
+            between = i + np.flatnonzero(may[i:at])
+            may[between] = within(lon[between], lat[between], lon[at], lat[at], radius_m)
+            at = i + 1
+            continue
+        if until[i] == len(t):  # too short so far, and so are all stops that begin later
+            return stops, [] if last else [-1, *np.stack([t[i:], lon[i:], lat[i:]], axis=1).ravel().tolist()]
         stop = (int(t[i]), int(t[at - 1]), float(lon[i]), float(lat[i]), at - i)
         if at == len(t) and not last:
             return stops, [stop[0], stop[2], stop[3], stop[1], stop[4]]
@@ -139,34 +154,44 @@ def stop_points(fixes: DataFrame, radius_m: float = 50, min_s: float = 300) -> D
     """
     rows = fixes.where(F.col(DEVICE).isNotNull() & F.col(TIME).isNotNull() & on_globe()).select(DEVICE, TIME, "lon", "lat")
     stats = hot_key_stats(rows, [DEVICE], [TIME])
+    fields = (DEVICE, CHUNK, "arrival", "departure", "lon", "lat", "n_fixes", "open")
     kind = f"{DEVICE} string, {CHUNK} int, arrival timestamp_ntz, departure timestamp_ntz, lon double, lat double, n_fixes long, open array<double>"
 
-    def scan(key: tuple, part: pd.DataFrame, before: list[float], last: bool) -> pd.DataFrame:
+    def scan(key: tuple, part: pd.DataFrame, before: list[float], last: bool) -> list[tuple]:
         part = part.sort_values(TIME)
         t = part[TIME].to_numpy().astype("datetime64[us]").astype(np.int64)
         stops, left = scan_stops(t, part["lon"].to_numpy(), part["lat"].to_numpy(), before, last, radius_m, int(min_s * 1e6))
-        found = pd.DataFrame(stops, columns=["arrival", "departure", "lon", "lat", "n_fixes"])
-        if not last:  # one row more says what is open
-            found.loc[len(found)] = [0, 0, 0.0, 0.0, 0]
-        for c in ("arrival", "departure"):
-            found[c] = found[c].astype("int64").astype("datetime64[us]")
-        found = found.astype({"lon": float, "lat": float, "n_fixes": "int64"})
-        found.insert(0, DEVICE, key[0])
-        found.insert(1, CHUNK, key[1])
-        found["open"] = pd.Series([None] * len(stops) + ([] if last else [left]), dtype=object)
-        return found
-
-    def whole(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
-        return scan(key, part, [], True)
+        found = [(*key, *stop, None) for stop in stops]
+        return found if last else [*found, (*key, 0, 0, 0.0, 0.0, 0, left)]  # one row more says what is open
+
+    def table(found: list[tuple]) -> pd.DataFrame:
+        columns = list(zip(*found)) or [()] * 8
+        kinds = (object, "int32", "int64", "int64", float, float, "int64", object)
+        out = pd.DataFrame({name: pd.Series(values, dtype=of) for name, values, of in zip(fields, columns, kinds)})
+        return out.astype({"arrival": "datetime64[us]", "departure": "datetime64[us]"})
+
+    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pieces = (piece for batch in batches for piece in batch.groupby(DEVICE, sort=False))
+        found = []
+        for device, own in groupby(pieces, key=lambda piece: piece[0]):  # a batch can end within a device
+            found += scan((device, 0), pd.concat([rows for _, rows in own]), [], True)
+            if len(found) >= 10_000:
+                yield table(found)
+                found = []
+        yield table(found)
+
+    def by_device(ordinary: DataFrame) -> DataFrame:
+        """Many small devices share a task's batches, which costs far less than a group for each."""
+        return ordinary.repartition(DEVICE).sortWithinPartitions(DEVICE, TIME).mapInPandas(whole, kind)
 
     parts = with_chunks(rows, [DEVICE], [TIME], stats)
     if stats.table is None:
-        found = parts.groupBy(DEVICE, CHUNK).applyInPandas(whole, kind)
+        found = by_device(parts)
     else:
         names = stats.table.select(DEVICE)
         names = F.broadcast(names) if stats.small else names
-        found = (parts.join(names, DEVICE, "left_anti").groupBy(DEVICE, CHUNK).applyInPandas(whole, kind)
-                 .unionAll(_scan_parts(parts.join(names, DEVICE, "left_semi"), scan, kind)))
+        found = (by_device(parts.join(names, DEVICE, "left_anti"))
+                 .unionAll(_scan_parts(parts.join(names, DEVICE, "left_semi"), lambda *given: table(scan(*given)), kind)))
     return found.where(F.col("open").isNull()).select(
         DEVICE, "arrival", "departure", seconds_between("arrival", "departure").cast("double").alias("duration_s"), "lon", "lat", "n_fixes")
 
@@ -215,7 +240,9 @@ def cell_speeds(fixes: DataFrame, stops: DataFrame, max_gap_s: float = 300, size
     :func:`stop_points`. Two fixes in a row, at most ``max_gap_s`` apart, are a step from the place and time of
     the first. Steps within one stop are left out. Stops of a device do not overlap, so the last one that began
     by the step decides; its end reaches each fix as a running sum of the differences between ends.
+    Both inputs are stored first, as they are costly and read several times.
     """
+    fixes, stops = fixes.select(DEVICE, TIME, "lon", "lat").checkpoint(), stops.checkpoint()
     ended = with_previous(stops.select(DEVICE, "arrival", _micros("departure").alias("until")), [DEVICE], ["arrival"], ["until"])
     nothing = F.lit(None).cast("double")
     marks = ended.select(DEVICE, F.col("arrival").alias(TIME), nothing.alias("lon"), nothing.alias("lat"),
