@@ -1,9 +1,13 @@
 """Physical plan shape: no single-task windows, checked broadcasts, pruned scans."""
 
+from datetime import datetime, timedelta
+
 import pytest
 
+from trailkit import schemas
+from trailkit.operators import segmentation
 from trailkit.operators.sequence import ROWS_PER_GROUP_CONF
-from trailkit.plans import camera, gnss
+from trailkit.plans import camera, gnss, incremental
 
 
 @pytest.fixture
@@ -69,3 +73,38 @@ def test_sessions_shuffle_the_fixes_once(spark, sf0001, split_devices):
     chunk = re.compile(r"windowspecdefinition\(device_id#\d+, (_chunk#\d+)")
     assert chunk.search(plan[sum_at]).group(1) == chunk.search(plan[lag_at]).group(1)
     assert not any("Exchange" in line for line in plan[sum_at:lag_at])
+
+
+def _fixes(spark, devices, each, start=0):
+    """Made-up fixes: ``each`` per device, with a pause of ten minutes after every tenth."""
+    at = [datetime(2025, 3, 3) + timedelta(seconds=i + i // 10 * 600) for i in range(start, start + each)]
+    rows = [(start + i, d, t, 8.0, 50.0, None, 0.0, 0.0, 1.0, 5, "3D", t) for d in devices for i, t in enumerate(at)]
+    return spark.createDataFrame(rows, schemas.FIXES)
+
+
+@pytest.mark.parametrize("most", [200_000, 0])
+def test_later_batches_do_not_sort_stored_fixes_to_find_touched_devices(spark, tmp_path, monkeypatch, most):
+    """However many devices a batch touches, the stored fixes stream past them."""
+    plans, build = [], incremental.DERIVED["segmented"]
+    monkeypatch.setattr(incremental, "BROADCAST_MAX_ROWS", most)
+    monkeypatch.setitem(incremental.DERIVED, "segmented", lambda fixes: plans.append(_plan(fixes)) or build(fixes))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for batch, devices in enumerate((["a", "b", "c"], ["b", "c"])):
+            incremental.apply_batch(spark, str(tmp_path), _fixes(spark, devices, 30, 30 * batch), str(batch),
+                                    {"segmented": incremental.SEGMENTED_SCHEMA}, buckets=2)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(plans) == 2 and all("HashJoin" in p and "SortMergeJoin" not in p for p in plans)
+    stored = incremental.read_derived(spark, str(tmp_path), "segmented", incremental.SEGMENTED_SCHEMA)
+    assert sorted((r.device_id, r.indx, r.group_id) for r in stored.collect()) == [
+        (d, i, i // 10 + 1) for d, n in (("a", 30), ("b", 60), ("c", 60)) for i in range(n)]
+
+
+def test_stored_labels_are_numbered_in_smaller_parts(spark, split_devices):
+    """A device below the limit of one scan is split where its fixes are also sorted for storing."""
+    fixes = _fixes(spark, ["a"], 150)
+    assert "_chunk" not in _plan(segmentation.segment_trips(fixes))
+    labelled = incremental.build_segmented(fixes)
+    assert "_chunk" in _plan(labelled)
+    assert sorted((r.indx, r.group_id) for r in labelled.collect()) == [(i, i // 10 + 1) for i in range(150)]

@@ -96,7 +96,7 @@ def number_trips(flagged: DataFrame, keep_chunk: bool = False, stats: HotKeys |
 
 def segment_trips(points: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S,
                   max_jump_m: float | None = None, salt: str | None = None,
-                  keep_time_chunk: bool = False) -> DataFrame:
+                  keep_time_chunk: bool = False, part_rows: int | None = None) -> DataFrame:
     """Label every fix with its device's trip number ``group_id`` and trip id ``ident``.
 
     Returns the input columns unchanged plus ``group_id`` (int) and ``ident`` (UUID form,
@@ -105,12 +105,13 @@ def segment_trips(points: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S,
     in index order) but are not returned.
 
     ``keep_time_chunk`` also returns ``_time_chunk``, the time range each fix was numbered
-    in; trip building uses it to de-duplicate fixes without another shuffle.
+    in; trip building uses it to de-duplicate fixes without another shuffle. ``part_rows`` is
+    the most rows of a device that one task should scan (default ``rowsPerGroup``).
     """
     cols = points.columns + ([TIME_CHUNK] if keep_time_chunk else [])
     rows = points.where(F.col(DEVICE).isNotNull())
     # Both passes see the same rows: one table of hot devices serves both.
-    stats = hot_key_stats(rows, [DEVICE], ["indx", "datetime"])
+    stats = hot_key_stats(rows, [DEVICE], ["indx", "datetime"], part_rows)
     numbered = number_trips(flag_trip_starts(rows, max_gap_s, max_jump_m, stats=stats),
                             keep_chunk=keep_time_chunk, stats=stats)
     return (

@@ -101,13 +101,14 @@ def rows_per_group(df: DataFrame) -> int:
     return int(conf) if conf else DEFAULT_ROWS_PER_GROUP
 
 
-def hot_key_stats(df: DataFrame, keys: Sequence[str], leads: str | Sequence[str]) -> HotKeys:
-    """Find the keys with more than ``rowsPerGroup`` rows.
+def hot_key_stats(df: DataFrame, keys: Sequence[str], leads: str | Sequence[str],
+                  target: int | None = None) -> HotKeys:
+    """Find the keys with more than ``target`` rows (default ``rowsPerGroup``).
 
     Runs at once. One result can serve several scans of the same rows, each led by one of
     the order columns ``leads``.
     """
-    target = rows_per_group(df)
+    target = target or rows_per_group(df)
     leads = (leads,) if isinstance(leads, str) else tuple(leads)
     hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(target))
            .select(*keys, F.ceil(F.col("_n") / F.lit(target)).cast("int").alias("_nch")).checkpoint())

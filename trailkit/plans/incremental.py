@@ -28,9 +28,13 @@ from pyspark.sql import functions as F
 from trailkit import schemas
 from pyspark.sql.types import IntegerType, LongType, StringType, TimestampNTZType
 from trailkit.operators import segmentation, sessions
+from trailkit.operators.common import BROADCAST_MAX_ROWS
+from trailkit.operators.sequence import rows_per_group
 
 DEFAULT_BUCKETS = 64
 FIXES = "fixes"
+# Parts of busy devices are smaller by this factor where labels are numbered and stored in one go.
+FINER_PARTS = 4
 
 
 def device_bucket(n: int = DEFAULT_BUCKETS):
@@ -51,6 +55,16 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
         raise
 
 
+def _looked_up(devices: DataFrame) -> DataFrame:
+    """Distinct ``devices`` as the side of a join that tasks keep in memory.
+
+    The fixes or labels on the other side then stream past it. A sort merge join would sort
+    them by device first, and hold every row of a device that many tasks should share.
+    """
+    devices = devices.checkpoint()
+    return F.broadcast(devices) if devices.count() <= BROADCAST_MAX_ROWS else devices.hint("shuffle_hash")
+
+
 def _extend(schema, *fields):
     """A copy of ``schema`` with ``(name, type)`` fields appended (StructType.add mutates)."""
     out = schemas.StructType(list(schema.fields))
@@ -69,8 +83,12 @@ def stored_fixes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_segmented(fixes: DataFrame) -> DataFrame:
-    """Labelled fixes with deterministic trip ids (no salt), for incremental refreshes."""
-    return segmentation.segment_trips(fixes)
+    """Labelled fixes with deterministic trip ids (no salt), for incremental refreshes.
+
+    A task sorts whole fixes by index, by time and then by bucket to store them, and holds
+    them each time. Busy devices are therefore split into smaller parts than for a scan alone.
+    """
+    return segmentation.segment_trips(fixes, part_rows=max(1, rows_per_group(fixes) // FINER_PARTS))
 
 
 def build_sessions(fixes: DataFrame) -> DataFrame:
@@ -103,7 +121,7 @@ def apply_batch(spark: SparkSession, root: str, new_fixes: DataFrame, batch_id:
 
     stored = _read(spark, f"{root}/{FIXES}", fixes_store_schema())
     mine = stored.where(F.col("batch") == str(batch_id))
-    touched_devices = mine.where(F.col("device_id").isNotNull()).select("device_id").distinct()
+    touched_devices = _looked_up(mine.where(F.col("device_id").isNotNull()).select("device_id").distinct())
     # At most ``buckets`` small integers: the partitions this batch can change.
     touched_buckets = sorted(r[0] for r in mine.select("bucket").distinct().collect())
     if not touched_buckets:
